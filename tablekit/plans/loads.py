@@ -7,6 +7,8 @@ runs every load in dependency order as one restartable job.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -304,3 +306,67 @@ WITH t AS (
 )
 SELECT DISTINCT ename, cname, salary FROM ok JOIN g USING (ename)
 """
+
+
+# ---------------------------------------------------------------- appending a batch to a loaded table
+
+
+def blocked_order_keys(existing: LoadResult) -> DataFrame:
+    """Order numbers a loaded table has used up: those it holds, and those whose passing rows
+    all tied and were refused (a whole-table load refuses later rows of such keys too)."""
+    held = existing.accepted.select("order_no")
+    tied = existing.rejected.where(F.col("reasons") == F.array(F.lit("duplicate_key"))).select("order_no")
+    return held.unionByName(tied).distinct()
+
+
+def append_orders(
+    spark: SparkSession,
+    batch: DataFrame,
+    table_dir: str,
+    batch_id: str,
+    parents: dict[str, DataFrame],
+) -> DataFrame:
+    """Append a batch of raw orders to the stored orders table at ``table_dir``.
+
+    The table is a folder of batches (``batch_id=<id>`` partitions of accepted rows, with
+    the quarantine beside it). Batch rows are refused when their key is already used by the
+    other batches; the rest are resolved as in a whole load. A batch whose partition is
+    already published is not appended again, so rerunning a batch appends nothing twice.
+    Returns the rows this batch appended.
+    """
+    table_dir = table_dir.rstrip("/")
+    acc = f"{table_dir}/accepted/batch_id={batch_id}"
+    rej = f"{table_dir}/rejected/batch_id={batch_id}"
+    if not is_published(spark, acc):
+        blocked = None
+        if is_published(spark, f"{table_dir}/accepted"):
+            prior = LoadResult(
+                accepted=spark.read.parquet(f"{table_dir}/accepted").where(F.col("batch_id") != batch_id),
+                rejected=spark.read.parquet(f"{table_dir}/rejected").where(F.col("batch_id") != batch_id),
+            )
+            blocked = blocked_order_keys(prior)
+        result = validated_split(batch, SPECS["purchase_orders"], parents, existing_keys=blocked)
+        if not is_published(spark, rej):
+            publish_parquet(result.rejected, rej)
+        publish_parquet(result.accepted, acc)
+    return spark.read.parquet(acc)
+
+
+def append_orders_batch(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime.datetime = datetime.datetime(2024, 1, 1),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Load the orders received before ``cutoff`` as the existing table, then append the
+    orders received at or after it as a new batch; returns the appended rows.
+
+    The existing table plus the appended rows equal a whole load of the orders feed.
+    """
+    out_dir = (out_dir or new_run_folder(spark, "orders-append")).rstrip("/")
+    sp = load_result(spark, data_dir, "salespeople").accepted
+    parents = {"salespeople": sp, "buyers": load_result(spark, data_dir, "buyers", {"salespeople": sp}).accepted}
+    po = read_feed(spark, data_dir, "purchase_orders")
+    ts = F.lit(cutoff).cast("timestamp_ntz")
+    append_orders(spark, po.where(F.col("received_at") < ts), out_dir, "before", parents)
+    return append_orders(spark, po.where(F.col("received_at") >= ts), out_dir, "after", parents)

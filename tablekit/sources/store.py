@@ -71,13 +71,16 @@ def publish_parquet(df: DataFrame, path: str, partition_by: list[str] | None = N
     spark = df.sparkSession
     if exists(spark, path):
         raise FileExistsError(f"table already published at {path}")
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    parent, leaf = path.rstrip("/").rsplit("/", 1)
+    # Readers skip names starting with '_', so a staging folder is never read as data.
+    staging = f"{parent}/_staging-{leaf}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
     src, fs = _jvm_path(spark, staging)
     dst, _ = _jvm_path(spark, path)
+    fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {staging} as {path}")
     return path
@@ -105,7 +108,7 @@ class TableSpace:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
