@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.sources.store import work_root
+from tablekit.sources.store import new_run_folder
 
 # Rows of a key set that may be broadcast. At a few tens of bytes per key this keeps the
 # broadcast table well under 100 MB, small enough for every executor to hold.
@@ -19,15 +19,26 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and continue from the stored copy."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once into a Parquet table under the shared work folder and continue from it.
+
+    Unlike ``checkpoint()``, which computes its input twice, this runs one job; the written
+    table survives the loss of any executor and cuts the lineage.
+    """
+    path = new_run_folder(df.sparkSession, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def sized(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+    """Materialise ``df`` and report whether it has at most ``max_rows`` rows."""
+    stored = materialize(df)
+    return stored, stored.count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Materialise ``df``; mark it for broadcast only when it has at most ``max_rows`` rows."""
-    stored = materialize(df)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    stored, small = sized(df, max_rows)
+    return F.broadcast(stored) if small else stored
 
 
 def key_set(df: DataFrame, column: str, alias: str, distinct: bool = True) -> DataFrame:

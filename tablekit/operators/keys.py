@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from tablekit.operators.joins import bounded_broadcast
+from tablekit.operators.joins import sized
 from tablekit.operators.rules import ROW_ID
 
 WINS = "_wins"
@@ -37,10 +37,11 @@ def _micros(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("long")
 
 
-def repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Keys held by more than one row, materialised and size-checked for broadcast."""
+def repeated_keys(rows: DataFrame, key: list[str]) -> tuple[DataFrame, bool]:
+    """Keys held by more than one row, materialised, and whether they are few enough to broadcast."""
     counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    return bounded_broadcast(counts.where(F.col("_n") > 1).select(*key))
+    keys, small = sized(counts.where(F.col("_n") > 1).select(*key))
+    return (F.broadcast(keys) if small else keys), small
 
 
 def mark_key_winners(
@@ -57,7 +58,7 @@ def mark_key_winners(
     winners the smallest id is kept.
     """
     others = [v for v in values if v not in key and v != arrival]
-    dup_keys = repeated_keys(rows, key)
+    dup_keys, few = repeated_keys(rows, key)
     dups = rows.join(dup_keys, key, "left_semi")
     if arrival is not None:
         t = _micros(dups, arrival)
@@ -70,7 +71,10 @@ def mark_key_winners(
     same = F.lit(True)
     for c in others:
         same = same & F.col(f"_first.{c}").eqNullSafe(F.col(f"_last.{c}"))
-    stats = bounded_broadcast(stats.select(*key, F.col("_first._id").alias("_winner"), same.alias("_unique")))
+    stats = stats.select(*key, F.col("_first._id").alias("_winner"), same.alias("_unique"))
+    # One row per repeated key: when those keys were few enough to broadcast, so is this.
+    if few:
+        stats = F.broadcast(stats)
     flagged = rows.join(stats, key, "left")
     wins = F.col("_winner").isNull() | ((F.col(row_id) == F.col("_winner")) & F.col("_unique"))
     return flagged.withColumn(WINS, wins).drop("_winner", "_unique")

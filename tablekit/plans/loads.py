@@ -370,3 +370,51 @@ def append_orders_batch(
     ts = F.lit(cutoff).cast("timestamp_ntz")
     append_orders(spark, po.where(F.col("received_at") < ts), out_dir, "before", parents)
     return append_orders(spark, po.where(F.col("received_at") >= ts), out_dir, "after", parents)
+
+
+APPEND_ORDERS_BATCH_SQL = f"""
+WITH whole AS ({PURCHASE_ORDERS_ACCEPTED_SQL})
+SELECT * FROM whole WHERE received_at >= TIMESTAMP '2024-01-01 00:00:00'
+"""
+
+LOAD_ALL_TABLES_SQL = f"""
+WITH counts AS (
+  SELECT 'jobs' AS table_name, (SELECT count(*) FROM jobs) AS input_rows, (SELECT count(*) FROM ({LOAD_JOBS_SQL})) AS accepted_rows
+  UNION ALL SELECT 'employees', (SELECT count(*) FROM employees), (SELECT count(*) FROM ({LOAD_EMPLOYEES_SQL}))
+  UNION ALL SELECT 'deposits', (SELECT count(*) FROM deposits), (SELECT count(*) FROM ({LOAD_DEPOSITS_SQL}))
+  UNION ALL SELECT 'loans', (SELECT count(*) FROM loans), (SELECT count(*) FROM ({LOAD_LOANS_SQL}))
+  UNION ALL SELECT 'salespeople', (SELECT count(*) FROM salespeople), (SELECT count(*) FROM ({LOAD_SALESPEOPLE_SQL}))
+  UNION ALL SELECT 'buyers', (SELECT count(*) FROM buyers), (SELECT count(*) FROM ({LOAD_BUYERS_SQL}))
+  UNION ALL SELECT 'purchase_orders', (SELECT count(*) FROM purchase_orders), (SELECT count(*) FROM ({LOAD_PURCHASE_ORDERS_SQL}))
+  UNION ALL SELECT 'order_details', (SELECT count(*) FROM order_details), (SELECT count(*) FROM ({LOAD_ORDER_DETAILS_SQL}))
+  UNION ALL SELECT 'employments', (SELECT count(*) FROM employments), (SELECT count(*) FROM ({LOAD_EMPLOYMENTS_SQL}))
+)
+SELECT table_name, input_rows, accepted_rows, input_rows - accepted_rows AS rejected_rows FROM counts
+"""
+
+ORDER_REJECTIONS_SQL = f"""
+WITH sp AS ({SALESPEOPLE_ACCEPTED_SQL}
+), b AS ({BUYERS_ACCEPTED_SQL}
+), acc AS ({PURCHASE_ORDERS_ACCEPTED_SQL}
+), t AS (
+  SELECT *, row_number() OVER () AS rid, {dmy_date_sql("odate")} AS pdate FROM purchase_orders
+), coded AS (
+  SELECT rid, order_no, amount, pdate, cnum, snum, received_at,
+         list_sort(list_filter([
+           CASE WHEN order_no IS NULL THEN 'missing_key' END,
+           CASE WHEN odate IS NOT NULL AND pdate IS NULL THEN 'bad_date' END,
+           CASE WHEN cnum IS NOT NULL AND cnum NOT IN (SELECT cnum FROM b) THEN 'no_customer' END,
+           CASE WHEN snum IS NOT NULL AND snum NOT IN (SELECT snum FROM sp) THEN 'no_salesperson' END
+         ], lambda x: x IS NOT NULL)) AS reasons
+  FROM t
+), kept AS (
+  SELECT min(c.rid) AS rid FROM coded c JOIN acc a
+    ON c.order_no = a.order_no AND c.amount IS NOT DISTINCT FROM a.amount AND c.pdate IS NOT DISTINCT FROM a.odate
+   AND c.cnum IS NOT DISTINCT FROM a.cnum AND c.snum IS NOT DISTINCT FROM a.snum AND c.received_at = a.received_at
+  WHERE len(c.reasons) = 0
+  GROUP BY a.order_no
+)
+SELECT order_no, received_at, reasons FROM coded WHERE len(reasons) > 0
+UNION ALL
+SELECT order_no, received_at, ['duplicate_key'] FROM coded WHERE len(reasons) = 0 AND rid NOT IN (SELECT rid FROM kept)
+"""
