@@ -14,7 +14,7 @@ MONTH_NAMES = [
 ]
 
 # Day of one or two digits, month as digits or letters, year of four or two digits.
-_DMY = r"^(\d{1,2})-([A-Za-z]+|\d{1,2})-(\d{4}|\d{2})$"
+_DMY = r"^\d{1,2}-([A-Za-z]+|\d{1,2})-(\d{4}|\d{2})$"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -30,29 +30,19 @@ def parse_day_month_year(c: ColumnOrName) -> Column:
     not exist (31-02-2021), gives NULL. No exception is raised for bad text.
     """
     text = _col(c)
-    ok = text.rlike(_DMY)
-    day_txt = F.regexp_extract(text, _DMY, 1)
-    mon_txt = F.lower(F.regexp_extract(text, _DMY, 2))
-    year_txt = F.regexp_extract(text, _DMY, 3)
-
-    full = F.array(*[F.lit(m) for m in MONTH_NAMES])
-    abbrev = F.array(*[F.lit(m[:3]) for m in MONTH_NAMES])
-    month = (
-        F.when(mon_txt.rlike(r"^\d+$"), mon_txt.try_cast("int"))
-        .when(F.length(mon_txt) == 3, F.array_position(abbrev, mon_txt).cast("int"))
-        .otherwise(F.array_position(full, mon_txt).cast("int"))
+    parts = F.split(text, "-")
+    day = F.element_at(parts, 1).try_cast("int")
+    mon = F.lower(F.element_at(parts, 2))
+    year_txt = F.element_at(parts, 3)
+    month = F.coalesce(
+        mon.try_cast("int"),
+        F.nullif(F.array_position(F.array(*[F.lit(m[:3]) for m in MONTH_NAMES]), mon), F.lit(0)),
+        F.nullif(F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), mon), F.lit(0)),
     )
-    year = F.when(F.length(year_txt) == 2, year_txt.try_cast("int") + 2000).otherwise(year_txt.try_cast("int"))
-    day = day_txt.try_cast("int")
-
-    valid_month = ok & month.between(1, 12) & year.between(1, 9999)
-    first = F.make_date(
-        F.when(valid_month, year).otherwise(F.lit(2000)),
-        F.when(valid_month, month).otherwise(F.lit(1)),
-        F.lit(1),
-    )
-    valid = valid_month & day.between(1, F.dayofmonth(F.last_day(first)))
-    return F.when(valid, F.date_add(first, day - 1))
+    year = year_txt.try_cast("int") + F.when(F.length(year_txt) == 2, F.lit(2000)).otherwise(F.lit(0))
+    iso = F.concat_ws("-", year.cast("string"), month.cast("string"), day.cast("string"))
+    # The strict calendar check of try_to_date turns impossible dates into NULL.
+    return F.when(text.rlike(_DMY), F.try_to_date(iso, "y-M-d"))
 
 
 def add_months_keep_month_end(c: ColumnOrName, months: int) -> Column:

@@ -99,7 +99,6 @@ def conform(raw: DataFrame, spec: TableSpec, with_row_id: bool = True) -> DataFr
     missing = [c for c in spec.columns if c not in raw.columns]
     if missing:
         raise ValueError(f"{spec.name}: input lacks columns {missing}")
-    src = raw.withColumn(ROW_ID, F.monotonically_increasing_id()) if with_row_id else raw
     raw_types = dict(raw.dtypes)
     typed: list[Column] = []
     codes: list[Column] = []
@@ -133,5 +132,7 @@ def conform(raw: DataFrame, spec: TableSpec, with_row_id: bool = True) -> DataFr
     code_array = F.array_compact(F.array(*codes)) if codes else F.array().cast("array<string>")
     cols = [*typed, input_struct, code_array.alias(CODES)]
     if with_row_id:
-        cols.append(F.col(ROW_ID))
-    return src.select(*cols)
+        # In the same projection as the rules: a filter on the codes then stays above it
+        # instead of being pushed below and evaluating the rules twice.
+        cols.append(F.monotonically_increasing_id().alias(ROW_ID))
+    return raw.select(*cols)

@@ -18,7 +18,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -31,39 +34,49 @@ STATUS = "_status"
 RAW_PREFIX = "raw__"
 
 
-def _same(a: pd.Series, b: pd.Series) -> bool:
-    for x, y in zip(a.tolist(), b.tolist()):
-        if (x is None or x != x) and (y is None or y != y):
-            continue
-        if x != y:
+def _same_row(rows: pd.DataFrame, i: int, j: int, columns: list[str]) -> bool:
+    for c in columns:
+        x, y = rows[c].iat[i], rows[c].iat[j]
+        x_missing = x is None or (isinstance(x, float) and x != x) or x is pd.NaT
+        y_missing = y is None or (isinstance(y, float) and y != y) or y is pd.NaT
+        if x_missing or y_missing:
+            if x_missing != y_missing:
+                return False
+        elif x != y:
             return False
     return True
 
 
 def _decide_key(values: list[str], arrival: str | None):
-    """The per-key function: decide which rows of this key in this batch are accepted."""
+    """The per-key function: decide which rows of this key in this micro-batch are accepted.
+
+    Most keys bring one row, so the common path touches each column once and builds no
+    intermediate frames.
+    """
 
     def decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        passing = rows[CODES].map(len) == 0
-        status = pd.Series(["rejected"] * len(rows), index=rows.index, dtype=object)
-        reasons = rows[CODES].map(list)
-        candidates = rows[passing]
-        if len(candidates) and not state.exists:
-            first_rows = candidates
-            if arrival is not None:
-                first_rows = candidates[candidates[arrival] == candidates[arrival].min()]
-            head = first_rows.iloc[0][values]
-            if all(_same(head, first_rows.iloc[i][values]) for i in range(1, len(first_rows))):
-                status[first_rows.index[0]] = "accepted"
-            state.update((True,))
-        for i in candidates.index:
-            if status[i] != "accepted":
-                reasons[i] = [DUPLICATE_KEY]
-        out = rows.drop(columns=[CODES])
-        out[STATUS] = status
-        out["reasons"] = reasons.map(sorted)
-        yield out
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        codes = rows["reasons"].tolist()
+        status = ["rejected"] * len(rows)
+        reasons = [sorted(c) for c in codes]
+        passing = [i for i, c in enumerate(codes) if len(c) == 0]
+        if passing:
+            if not state.exists:
+                first = passing
+                if arrival is not None and len(passing) > 1:
+                    times = rows[arrival]
+                    t0 = min(times.iat[i] for i in passing)
+                    first = [i for i in passing if times.iat[i] == t0]
+                if all(_same_row(rows, first[0], j, values) for j in first[1:]):
+                    status[first[0]] = "accepted"
+                state.update((True,))
+            for i in passing:
+                if status[i] != "accepted":
+                    reasons[i] = [DUPLICATE_KEY]
+        rows["reasons"] = reasons
+        rows[STATUS] = status
+        yield rows
 
     return decide
 
@@ -75,14 +88,16 @@ def keyed_stream(stream: DataFrame, spec: TableSpec, parents: dict[str, DataFram
         rows = check_references(rows, spec, parents or {})
     raw_cols = [f.name for f in stream.schema.fields]
     flat = rows.select(
-        *spec.columns, *[F.col(f"{INPUT}.{c}").alias(RAW_PREFIX + c) for c in raw_cols], F.col(CODES)
+        *spec.columns, *[F.col(f"{INPUT}.{c}").alias(RAW_PREFIX + c) for c in raw_cols], F.col(CODES).alias("reasons")
     )
     out_schema = StructType(
         [*spec.schema.fields]
         + [StructField(RAW_PREFIX + f.name, f.dataType, True) for f in stream.schema.fields]
-        + [StructField(STATUS, StringType(), False), StructField("reasons", ArrayType(StringType()), True)]
+        + [StructField("reasons", ArrayType(StringType()), True), StructField(STATUS, StringType(), False)]
     )
     state_schema = StructType([StructField("decided", BooleanType(), False)])
+    # Ship this module's code with the function, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     decide = _decide_key([c for c in spec.columns if c not in spec.key], spec.arrival)
     return flat.groupBy(*spec.key).applyInPandasWithState(
         decide, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
