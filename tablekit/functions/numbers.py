@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -19,7 +21,7 @@ def fits_decimal(c: ColumnOrName, precision: int, scale: int) -> Column:
     NULL is reported as fitting, so a NOT NULL rule decides about it separately.
     """
     x = _col(c)
-    limit = F.lit(10 ** (precision - scale)).cast(DecimalType(38, 0))
+    limit = F.lit(decimal.Decimal(10 ** (precision - scale)))
     return x.isNull() | ((F.abs(x) < limit) & (x == F.round(x, scale)))
 
 
