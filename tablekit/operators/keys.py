@@ -17,6 +17,8 @@ holds a large share of the rows is split by partial aggregation and by adaptive
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
@@ -31,7 +33,13 @@ def _micros(df: DataFrame, column: str) -> Column:
     """An exact, order-preserving long for a timestamp column."""
     dtype = df.schema[column].dataType
     if isinstance(dtype, TimestampNTZType):
-        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{column}`)")
+        # Field arithmetic, so no time zone (and no daylight-saving gap) is involved.
+        c = F.col(column)
+        days = F.date_diff(F.to_date(c), F.lit(datetime.date(1970, 1, 1))).cast("long")
+        seconds = F.hour(c) * 3600 + F.minute(c) * 60
+        return days * 86_400_000_000 + seconds.cast("long") * 1_000_000 + (
+            F.date_part(F.lit("SECOND"), c) * 1_000_000
+        ).cast("long")
     if isinstance(dtype, TimestampType):
         return F.unix_micros(F.col(column))
     return F.col(column).cast("long")
