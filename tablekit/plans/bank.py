@@ -130,3 +130,28 @@ SELECT lower(trim(bname, ' ')) AS branch, count(*) AS deposit_count, CAST(sum(am
        min(a_date) AS first_date, max(a_date) AS last_date
 FROM acc GROUP BY 1
 """
+
+
+def late_deposit_arrivals(spark: SparkSession, data_dir: str, min_days: int = 30) -> DataFrame:
+    """Per branch (trimmed, lower case), deposits that reached the system at least ``min_days``
+    after their deposit date: how many, and the mean and longest delay in days. Rows whose
+    date text does not parse are left out."""
+    d = _deposits(spark, data_dir).select(
+        F.lower(F.trim("bname")).alias("branch"),
+        F.date_diff(F.to_date("entered_at"), parse_day_month_year("a_date")).alias("delay_days"),
+    )
+    late = d.where(F.col("delay_days") >= min_days)
+    return late.groupBy("branch").agg(
+        F.count(F.lit(1)).alias("late_rows"),
+        F.avg("delay_days").cast("double").alias("avg_delay_days"),
+        F.max("delay_days").cast("int").alias("max_delay_days"),
+    )
+
+
+LATE_DEPOSIT_ARRIVALS_SQL = f"""
+SELECT lower(trim(bname, ' ')) AS branch, count(*) AS late_rows, avg(delay_days) AS avg_delay_days,
+       CAST(max(delay_days) AS INTEGER) AS max_delay_days
+FROM (SELECT bname, date_diff('day', {dmy_date_sql('a_date')}, CAST(entered_at AS DATE)) AS delay_days FROM deposits)
+WHERE delay_days >= 30
+GROUP BY 1
+"""

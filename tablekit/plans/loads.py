@@ -418,3 +418,23 @@ SELECT order_no, received_at, reasons FROM coded WHERE len(reasons) > 0
 UNION ALL
 SELECT order_no, received_at, ['duplicate_key'] FROM coded WHERE len(reasons) = 0 AND rid NOT IN (SELECT rid FROM kept)
 """
+
+
+# ---------------------------------------------------------------- quarantine overview
+
+
+def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each load sets aside, per table and rule code (a row with several codes counts
+    under each). One small aggregate over the quarantine of every table."""
+    parts = []
+    accepted: dict[str, DataFrame] = {}
+    for spec in LOAD_ORDER:
+        parents = {p: accepted[p] for p in PARENTS.get(spec.name, ())}
+        result = load_result(spark, data_dir, spec.name, parents)
+        accepted[spec.name] = result.accepted
+        rejected = result.rejected
+        parts.append(rejected.select(F.lit(spec.name).alias("table_name"), F.explode("reasons").alias("reason")))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rejected_rows"))

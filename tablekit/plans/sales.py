@@ -281,3 +281,33 @@ SELECT b.cnum, b.cname, b.rating, count(po.order_no) AS order_count, CAST(sum(po
        min(po.odate) AS first_order, max(po.odate) AS last_order
 FROM b LEFT JOIN po ON b.cnum = po.cnum GROUP BY b.cnum, b.cname, b.rating
 """
+
+
+def orphan_salesperson_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per salesperson number that names no salesperson, how many customers and orders refer
+    to it; the choice between loading the missing parent and quarantining the children."""
+    known = key_set(_read(spark, data_dir, "salespeople"), "snum", "_known")
+    refs = None
+    for table, label in (("buyers", "buyer_rows"), ("purchase_orders", "order_rows")):
+        rows = _read(spark, data_dir, table).where(F.col("snum").isNotNull())
+        orphan = rows.join(known, rows["snum"] == known["_known"], "left_anti")
+        counted = orphan.groupBy("snum").agg(F.count(F.lit(1)).alias(label))
+        refs = counted if refs is None else refs.join(counted, "snum", "full")
+    return refs.select(
+        "snum",
+        F.coalesce("buyer_rows", F.lit(0)).cast("bigint").alias("buyer_rows"),
+        F.coalesce("order_rows", F.lit(0)).cast("bigint").alias("order_rows"),
+    )
+
+
+ORPHAN_SALESPERSON_REFERENCES_SQL = """
+WITH b AS (
+  SELECT snum, count(*) AS n FROM buyers
+  WHERE snum IS NOT NULL AND snum NOT IN (SELECT snum FROM salespeople WHERE snum IS NOT NULL) GROUP BY snum
+), o AS (
+  SELECT snum, count(*) AS n FROM purchase_orders
+  WHERE snum IS NOT NULL AND snum NOT IN (SELECT snum FROM salespeople WHERE snum IS NOT NULL) GROUP BY snum
+)
+SELECT coalesce(b.snum, o.snum) AS snum, coalesce(b.n, 0) AS buyer_rows, coalesce(o.n, 0) AS order_rows
+FROM b FULL JOIN o ON b.snum = o.snum
+"""

@@ -148,3 +148,11 @@ def test_append_batch_equals_whole_load(spark, odd_dir):
     again = loads.append_orders_batch(spark, odd_dir, datetime.datetime(2023, 6, 1), out)
     assert again.count() == appended.count()
     assert spark.read.parquet(f"{out}/accepted").count() == whole.count()
+
+
+def test_rejection_reason_counts_cover_every_code(spark, odd_dir):
+    counts = {(r["table_name"], r["reason"]): r["rejected_rows"] for r in loads.rejection_reason_counts(spark, odd_dir).collect()}
+    for name in SPECS:
+        rejected = loads.load_result(spark, odd_dir, name).rejected
+        total_codes = rejected.select(F.sum(F.size("reasons"))).first()[0] or 0
+        assert sum(v for (t, _), v in counts.items() if t == name) == total_codes
