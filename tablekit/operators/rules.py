@@ -129,7 +129,9 @@ def conform(raw: DataFrame, spec: TableSpec, with_row_id: bool = True) -> DataFr
             out = out.cast(f.dtype)
         typed.append(out.alias(f.name))
     input_struct = F.struct(*[F.col(c) for c in raw.columns]).alias(INPUT)
-    code_array = F.array_compact(F.array(*codes)) if codes else F.array().cast("array<string>")
+    # array_except drops the NULLs of rules that hold and keeps the pass in generated code.
+    no_code = F.array(F.lit(None).cast("string"))
+    code_array = F.array_except(F.array(*codes), no_code) if codes else F.array().cast("array<string>")
     cols = [*typed, input_struct, code_array.alias(CODES)]
     if with_row_id:
         # In the same projection as the rules: a filter on the codes then stays above it
