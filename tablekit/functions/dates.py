@@ -31,18 +31,24 @@ def parse_day_month_year(c: ColumnOrName) -> Column:
     """
     text = _col(c)
     parts = F.split(text, "-")
-    day = F.element_at(parts, 1).try_cast("int")
-    mon = F.lower(F.element_at(parts, 2))
-    year_txt = F.element_at(parts, 3)
+    day = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    mon = F.lower(F.try_element_at(parts, F.lit(2)))
+    year_txt = F.try_element_at(parts, F.lit(3))
     month = F.coalesce(
         mon.try_cast("int"),
         F.nullif(F.array_position(F.array(*[F.lit(m[:3]) for m in MONTH_NAMES]), mon), F.lit(0)),
         F.nullif(F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), mon), F.lit(0)),
     )
     year = year_txt.try_cast("int") + F.when(F.length(year_txt) == 2, F.lit(2000)).otherwise(F.lit(0))
-    iso = F.concat_ws("-", year.cast("string"), month.cast("string"), day.cast("string"))
-    # The strict calendar check of try_to_date turns impossible dates into NULL.
-    return F.when(text.rlike(_DMY), F.try_to_date(iso, "y-M-d"))
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    days_in_month = (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+    valid = text.rlike(_DMY) & month.between(1, 12) & year.between(1, 9999) & day.between(1, days_in_month)
+    # make_date only ever sees a real calendar day, so nothing can raise.
+    return F.when(valid, F.make_date(year, month, day))
 
 
 def add_months_keep_month_end(c: ColumnOrName, months: int) -> Column:
