@@ -39,11 +39,16 @@ class LoadResult:
 def check_references(
     rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], codes: str = CODES
 ) -> DataFrame:
-    """Append the code of every foreign key a row breaks to its code list."""
+    """Append the code of every foreign key a row breaks to its code list.
+
+    ``parents`` are accepted tables; each foreign key refers to its parent's key.
+    """
     for i, fk in enumerate(spec.foreign_keys):
         if fk.parent not in parents:
             raise ValueError(f"{spec.name}: parent table {fk.parent!r} is required for {fk.column}")
-        keys = key_set(parents[fk.parent], fk.parent_column, f"_parent_{i}")
+        # The parent is an accepted table keyed on the referenced column, so its values are
+        # already distinct and need no extra aggregation.
+        keys = key_set(parents[fk.parent], fk.parent_column, f"_parent_{i}", distinct=False)
         flag = f"_ref_ok_{i}"
         rows = flag_reference(rows, fk.column, keys, flag)
         rows = rows.withColumn(

@@ -147,9 +147,15 @@ def load_employments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_load(spark, data_dir, "employments", None)
 
 
-def order_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order row the load sets aside, with the sorted codes of the rules it breaks."""
-    rejected = load_result(spark, data_dir, "purchase_orders").rejected
+def order_rejections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every order row the load sets aside, with the sorted codes of the rules it breaks.
+
+    Runs the order load (parents first), which writes the quarantine with all input values,
+    and reads the quarantine back.
+    """
+    out_dir = out_dir or new_run_folder(spark, "orders")
+    _stored_load(spark, data_dir, "purchase_orders", out_dir)
+    rejected = spark.read.parquet(rejected_path(out_dir, "purchase_orders"))
     return rejected.select("order_no", "received_at", "reasons")
 
 
