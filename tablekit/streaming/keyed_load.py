@@ -99,9 +99,14 @@ def keyed_stream(stream: DataFrame, spec: TableSpec, parents: dict[str, DataFram
     # Ship this module's code with the function, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     decide = _decide_key([c for c in spec.columns if c not in spec.key], spec.arrival)
-    return flat.groupBy(*spec.key).applyInPandasWithState(
+    # Rows that break a row rule need no state: they bypass the per-key step.
+    broken = flat.where(F.size("reasons") > 0).select(
+        *[c for c in flat.columns if c != "reasons"], F.array_sort("reasons").alias("reasons"), F.lit("rejected").alias(STATUS)
+    )
+    decided = flat.where(F.size("reasons") == 0).groupBy(*spec.key).applyInPandasWithState(
         decide, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
+    return decided.unionByName(broken)
 
 
 def _write_batch(out_dir: str, spec: TableSpec, raw_cols: list[str]):
