@@ -127,16 +127,19 @@ class TableSpace:
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table's contents with ``df`` (which may read the table itself).
 
-        The new contents are written completely under a staging name; only then is the old
-        table dropped and the staging table renamed, so readers never see a partial table.
+        The new contents are written completely under a staging name; only then are the names
+        swapped and the old contents dropped, so readers never see a partial or missing table.
         """
-        staging = f"{name}__next_{uuid.uuid4().hex[:8]}"
+        tag = uuid.uuid4().hex[:8]
+        staging, retired = f"{name}__next_{tag}", f"{name}__old_{tag}"
         df.write.format("parquet").mode("errorifexists").saveAsTable(self.qualified(staging))
         props = self.properties(name)
-        self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        # Swap names first and drop the old contents last, so the name always has a table.
+        self.rename(name, retired)
         self.rename(staging, name)
         if props:
             self.set_properties(name, props)
+        self.spark.sql(f"DROP TABLE {self.qualified(retired)}")
         return self.table(name)
 
     def truncate(self, name: str) -> DataFrame:
