@@ -16,15 +16,13 @@ restart from the checkpoint neither loses nor repeats rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import sys
+from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from tablekit.operators.rules import CODES, INPUT, TableSpec, conform
@@ -32,53 +30,46 @@ from tablekit.operators.validate import DUPLICATE_KEY, check_references
 
 STATUS = "_status"
 RAW_PREFIX = "raw__"
+# Per-key state lives in RocksDB, which keeps large state on local disk with changelog checkpoints.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _same_row(rows: pd.DataFrame, i: int, j: int, columns: list[str]) -> bool:
-    for c in columns:
-        x, y = rows[c].iat[i], rows[c].iat[j]
-        x_missing = x is None or (isinstance(x, float) and x != x) or x is pd.NaT
-        y_missing = y is None or (isinstance(y, float) and y != y) or y is pd.NaT
-        if x_missing or y_missing:
-            if x_missing != y_missing:
-                return False
-        elif x != y:
-            return False
-    return True
+class FirstArrivalWins(StatefulProcessor):
+    """Decides, per key, which rows of a micro-batch are accepted.
 
+    The state holds one flag per decided key. A key already decided refuses every new row; for
+    a new key the earliest rows of the batch decide it (one accepted when they are identical,
+    none when they differ) and the flag is set either way.
+    """
 
-def _decide_key(values: list[str], arrival: str | None):
-    """The per-key function: decide which rows of this key in this micro-batch are accepted.
+    def __init__(self, values: list[str], arrival: str | None, columns: list[str]):
+        self.values = values
+        self.arrival = arrival
+        self.columns = columns
 
-    Most keys bring one row, so the common path touches each column once and builds no
-    intermediate frames.
-    """
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.decided = handle.getValueState("decided", StructType([StructField("decided", BooleanType(), False)]))
 
-    def decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        codes = rows["reasons"].tolist()
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        rows = list(rows)
         status = ["rejected"] * len(rows)
-        reasons = [sorted(c) for c in codes]
-        passing = [i for i, c in enumerate(codes) if len(c) == 0]
-        if passing:
-            if not state.exists:
-                first = passing
-                if arrival is not None and len(passing) > 1:
-                    times = rows[arrival]
-                    t0 = min(times.iat[i] for i in passing)
-                    first = [i for i in passing if times.iat[i] == t0]
-                if all(_same_row(rows, first[0], j, values) for j in first[1:]):
-                    status[first[0]] = "accepted"
-                state.update((True,))
-            for i in passing:
-                if status[i] != "accepted":
-                    reasons[i] = [DUPLICATE_KEY]
-        rows["reasons"] = reasons
-        rows[STATUS] = status
-        yield rows
-
-    return decide
+        if not self.decided.exists():
+            first = list(range(len(rows)))
+            if self.arrival is not None and len(rows) > 1:
+                t0 = min(r[self.arrival] for r in rows)
+                first = [i for i in first if rows[i][self.arrival] == t0]
+            head = tuple(rows[first[0]][c] for c in self.values)
+            if all(tuple(rows[j][c] for c in self.values) == head for j in first[1:]):
+                status[first[0]] = "accepted"
+            self.decided.update((True,))
+        for row, st in zip(rows, status):
+            values = row.asDict()
+            values["reasons"] = [] if st == "accepted" else [DUPLICATE_KEY]
+            values[STATUS] = st
+            yield Row(**{c: values[c] for c in self.columns})
+
+    def close(self) -> None:
+        pass
 
 
 def keyed_stream(stream: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None) -> DataFrame:
@@ -95,16 +86,19 @@ def keyed_stream(stream: DataFrame, spec: TableSpec, parents: dict[str, DataFram
         + [StructField(RAW_PREFIX + f.name, f.dataType, True) for f in stream.schema.fields]
         + [StructField("reasons", ArrayType(StringType()), True), StructField(STATUS, StringType(), False)]
     )
-    state_schema = StructType([StructField("decided", BooleanType(), False)])
-    # Ship this module's code with the function, so executors need not have the package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    decide = _decide_key([c for c in spec.columns if c not in spec.key], spec.arrival)
     # Rows that break a row rule need no state: they bypass the per-key step.
     broken = flat.where(F.size("reasons") > 0).select(
         *[c for c in flat.columns if c != "reasons"], F.array_sort("reasons").alias("reasons"), F.lit("rejected").alias(STATUS)
     )
-    decided = flat.where(F.size("reasons") == 0).groupBy(*spec.key).applyInPandasWithState(
-        decide, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    # Ship this module's code with the processor, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    processor = FirstArrivalWins(
+        [c for c in spec.columns if c not in spec.key], spec.arrival, [f.name for f in out_schema.fields]
+    )
+    decided = (
+        flat.where(F.size("reasons") == 0)
+        .groupBy(*spec.key)
+        .transformWithState(processor, out_schema, "Append", "None")
     )
     return decided.unionByName(broken)
 
@@ -140,6 +134,7 @@ def run_keyed_stream(
     after the last committed batch.
     """
     out_dir = out_dir.rstrip("/")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     stream = (
         spark.readStream.schema(source_schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     )
