@@ -49,6 +49,7 @@ class FirstArrivalWins(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.decided = handle.getValueState("decided", StructType([StructField("decided", BooleanType(), False)]))
+        self.out_row = Row(*self.columns)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         rows = list(rows)
@@ -62,11 +63,9 @@ class FirstArrivalWins(StatefulProcessor):
             if all(tuple(rows[j][c] for c in self.values) == head for j in first[1:]):
                 status[first[0]] = "accepted"
             self.decided.update((True,))
+        # Input rows carry the output columns in order, with the reasons last.
         for row, st in zip(rows, status):
-            values = row.asDict()
-            values["reasons"] = [] if st == "accepted" else [DUPLICATE_KEY]
-            values[STATUS] = st
-            yield Row(**{c: values[c] for c in self.columns})
+            yield self.out_row(*row[:-1], [] if st == "accepted" else [DUPLICATE_KEY], st)
 
     def close(self) -> None:
         pass
