@@ -130,7 +130,8 @@ def run_keyed_stream(
 
     Files are taken oldest first, ``files_per_batch`` per micro-batch, which also bounds the
     rows one key can bring into a batch. Restarting with the same ``checkpoint_dir`` resumes
-    after the last committed batch.
+    after the last committed batch. The session's state store provider is set to RocksDB,
+    which the row-based stateful processor requires.
     """
     out_dir = out_dir.rstrip("/")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
