@@ -29,7 +29,12 @@ def load_result(spark: SparkSession, data_dir: str, name: str, parents: dict[str
     """Accepted rows and quarantine of table ``name``; parents are loaded first when not given."""
     spec = SPECS[name]
     if parents is None:
-        parents = {p: load_result(spark, data_dir, p).accepted for p in PARENTS.get(name, ())}
+        # Each ancestor is loaded once, in dependency order, and shared by the loads above it.
+        loaded: dict[str, DataFrame] = {}
+        for ancestor in _ancestors(name):
+            needs = {q: loaded[q] for q in PARENTS.get(ancestor, ())}
+            loaded[ancestor] = validated_split(read_feed(spark, data_dir, ancestor), SPECS[ancestor], needs).accepted
+        parents = {p: loaded[p] for p in PARENTS.get(name, ())}
     return validated_split(read_feed(spark, data_dir, name), spec, parents)
 
 
