@@ -103,3 +103,27 @@ def test_fixed_width_refuses_long_values(spark):
     space.replace("t", space.table("t").where("k = 1"))
     outcome = stored.change_to_fixed_width(space, "t", "phone", 10)
     assert outcome.applied and outcome.table.first()["phone"] == "12345     "
+
+
+def test_publish_refuses_existing_and_hides_staging(spark):
+    import os
+    import tempfile
+
+    from tablekit.sources.store import is_published, publish_parquet
+
+    root = tempfile.mkdtemp(prefix="publish-test-")
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    publish_parquet(df, f"{root}/t")
+    assert is_published(spark, f"{root}/t")
+    assert [n for n in os.listdir(root) if not n.startswith(".")] == ["t"]
+    with pytest.raises(FileExistsError):
+        publish_parquet(df, f"{root}/t")
+
+
+def test_replace_keeps_rules(spark):
+    space = TableSpace(spark)
+    space.create("buyers", spark.createDataFrame([(1, 10)], "cnum bigint, snum bigint"))
+    stored.declare_foreign_key(space, "buyers", "snum", "salespeople", "snum")
+    space.replace("buyers", space.table("buyers").where("cnum = 1"))
+    assert stored.foreign_keys_to(space, "salespeople") == {"buyers": ["tablekit.fk.snum"]}
+    assert sorted(space.tables()) == ["buyers"]
