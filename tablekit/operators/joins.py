@@ -49,6 +49,27 @@ def key_set(df: DataFrame, column: str, alias: str, distinct: bool = True) -> Da
     return bounded_broadcast(keys)
 
 
+class SharedKeySets:
+    """Key sets of parent tables, materialised once and shared by every check in one job.
+
+    Several loads of one job often check references to the same parent (customers and orders
+    both refer to salespeople); the parent's keys are then written and counted only once.
+    Entries are named by the caller (table and column) and live as long as this object.
+    """
+
+    def __init__(self) -> None:
+        self._sets: dict[tuple[str, str], tuple[DataFrame, bool]] = {}
+
+    def lookup(self, name: str, df: DataFrame, column: str, alias: str, distinct: bool = True) -> DataFrame:
+        """The non-NULL values of ``column`` of table ``name`` as a lookup side named ``alias``."""
+        if (name, column) not in self._sets:
+            keys = df.where(F.col(column).isNotNull()).select(F.col(column).alias("_key"))
+            self._sets[(name, column)] = sized(keys.distinct() if distinct else keys)
+        stored, small = self._sets[(name, column)]
+        side = stored.select(F.col("_key").alias(alias))
+        return F.broadcast(side) if small else side
+
+
 def flag_reference(child: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: True when ``column`` is NULL or found among ``parent_keys``.
 

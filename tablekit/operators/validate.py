@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.operators.joins import flag_reference, key_set
+from tablekit.operators.joins import SharedKeySets, flag_reference
 from tablekit.operators.keys import WINS, mark_key_winners
 from tablekit.operators.rules import CODES, INPUT, ROW_ID, TableSpec, conform
 
@@ -37,18 +37,24 @@ class LoadResult:
 
 
 def check_references(
-    rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], codes: str = CODES
+    rows: DataFrame,
+    spec: TableSpec,
+    parents: dict[str, DataFrame],
+    codes: str = CODES,
+    shared_keys: SharedKeySets | None = None,
 ) -> DataFrame:
     """Append the code of every foreign key a row breaks to its code list.
 
     ``parents`` are accepted tables; each foreign key refers to its parent's key.
+    ``shared_keys`` lets several loads of one job reuse the parents' materialised key sets.
     """
+    shared_keys = shared_keys or SharedKeySets()
     for i, fk in enumerate(spec.foreign_keys):
         if fk.parent not in parents:
             raise ValueError(f"{spec.name}: parent table {fk.parent!r} is required for {fk.column}")
         # The parent is an accepted table keyed on the referenced column, so its values are
         # already distinct and need no extra aggregation.
-        keys = key_set(parents[fk.parent], fk.parent_column, f"_parent_{i}", distinct=False)
+        keys = shared_keys.lookup(fk.parent, parents[fk.parent], fk.parent_column, f"_parent_{i}", distinct=False)
         flag = f"_ref_ok_{i}"
         rows = flag_reference(rows, fk.column, keys, flag)
         rows = rows.withColumn(
@@ -75,6 +81,7 @@ def validated_split(
     spec: TableSpec,
     parents: dict[str, DataFrame] | None = None,
     existing_keys: DataFrame | None = None,
+    shared_keys: SharedKeySets | None = None,
 ) -> LoadResult:
     """Load ``raw`` under ``spec``: returns the accepted rows and the quarantine.
 
@@ -83,7 +90,7 @@ def validated_split(
     """
     rows = conform(raw, spec)
     if spec.foreign_keys:
-        rows = check_references(rows, spec, parents or {})
+        rows = check_references(rows, spec, parents or {}, shared_keys=shared_keys)
     if existing_keys is not None:
         rows = block_existing_keys(rows, spec, existing_keys)
 

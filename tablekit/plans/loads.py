@@ -12,6 +12,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.operators.joins import SharedKeySets
 from tablekit.operators.validate import LoadResult, validated_split
 from tablekit.plans.specs import LOAD_ORDER, SPECS
 from tablekit.plans.sqltext import dmy_date_sql
@@ -25,17 +26,28 @@ PARENTS = {
 }
 
 
-def load_result(spark: SparkSession, data_dir: str, name: str, parents: dict[str, DataFrame] | None = None) -> LoadResult:
-    """Accepted rows and quarantine of table ``name``; parents are loaded first when not given."""
+def load_result(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    parents: dict[str, DataFrame] | None = None,
+    shared_keys: SharedKeySets | None = None,
+) -> LoadResult:
+    """Accepted rows and quarantine of table ``name``; parents are loaded first when not given.
+
+    Pass one ``shared_keys`` to several loads of a job so that parent key sets are computed once.
+    """
     spec = SPECS[name]
+    shared_keys = shared_keys or SharedKeySets()
     if parents is None:
         # Each ancestor is loaded once, in dependency order, and shared by the loads above it.
         loaded: dict[str, DataFrame] = {}
         for ancestor in _ancestors(name):
             needs = {q: loaded[q] for q in PARENTS.get(ancestor, ())}
-            loaded[ancestor] = validated_split(read_feed(spark, data_dir, ancestor), SPECS[ancestor], needs).accepted
+            raw = read_feed(spark, data_dir, ancestor)
+            loaded[ancestor] = validated_split(raw, SPECS[ancestor], needs, shared_keys=shared_keys).accepted
         parents = {p: loaded[p] for p in PARENTS.get(name, ())}
-    return validated_split(read_feed(spark, data_dir, name), spec, parents)
+    return validated_split(read_feed(spark, data_dir, name), spec, parents, shared_keys=shared_keys)
 
 
 def accepted_path(out_dir: str, name: str) -> str:
@@ -336,6 +348,7 @@ def append_orders(
     table_dir: str,
     batch_id: str,
     parents: dict[str, DataFrame],
+    shared_keys: SharedKeySets | None = None,
 ) -> DataFrame:
     """Append a batch of raw orders to the stored orders table at ``table_dir``.
 
@@ -356,7 +369,7 @@ def append_orders(
                 rejected=spark.read.parquet(f"{table_dir}/rejected").where(F.col("batch_id") != batch_id),
             )
             blocked = blocked_order_keys(prior)
-        result = validated_split(batch, SPECS["purchase_orders"], parents, existing_keys=blocked)
+        result = validated_split(batch, SPECS["purchase_orders"], parents, existing_keys=blocked, shared_keys=shared_keys)
         if not is_published(spark, rej):
             publish_parquet(result.rejected, rej)
         publish_parquet(result.accepted, acc)
@@ -375,12 +388,13 @@ def append_orders_batch(
     The existing table plus the appended rows equal a whole load of the orders feed.
     """
     out_dir = (out_dir or new_run_folder(spark, "orders-append")).rstrip("/")
-    sp = load_result(spark, data_dir, "salespeople").accepted
-    parents = {"salespeople": sp, "buyers": load_result(spark, data_dir, "buyers", {"salespeople": sp}).accepted}
+    shared = SharedKeySets()
+    sp = load_result(spark, data_dir, "salespeople", {}, shared).accepted
+    parents = {"salespeople": sp, "buyers": load_result(spark, data_dir, "buyers", {"salespeople": sp}, shared).accepted}
     po = read_feed(spark, data_dir, "purchase_orders")
     ts = F.lit(cutoff).cast("timestamp_ntz")
-    append_orders(spark, po.where(F.col("received_at") < ts), out_dir, "before", parents)
-    return append_orders(spark, po.where(F.col("received_at") >= ts), out_dir, "after", parents)
+    append_orders(spark, po.where(F.col("received_at") < ts), out_dir, "before", parents, shared)
+    return append_orders(spark, po.where(F.col("received_at") >= ts), out_dir, "after", parents, shared)
 
 
 APPEND_ORDERS_BATCH_SQL = f"""
@@ -439,9 +453,10 @@ def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     under each). One small aggregate over the quarantine of every table."""
     parts = []
     accepted: dict[str, DataFrame] = {}
+    shared = SharedKeySets()
     for spec in LOAD_ORDER:
         parents = {p: accepted[p] for p in PARENTS.get(spec.name, ())}
-        result = load_result(spark, data_dir, spec.name, parents)
+        result = load_result(spark, data_dir, spec.name, parents, shared)
         accepted[spec.name] = result.accepted
         rejected = result.rejected
         parts.append(rejected.select(F.lit(spec.name).alias("table_name"), F.explode("reasons").alias("reason")))

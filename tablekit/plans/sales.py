@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.dates import month_start, parse_day_month_year
 from tablekit.operators.checks import orphans, repeated_values, valid_references
-from tablekit.operators.joins import flag_reference, key_set
+from tablekit.operators.joins import SharedKeySets, flag_reference, key_set
 from tablekit.plans.loads import BUYERS_ACCEPTED_SQL, PURCHASE_ORDERS_ACCEPTED_SQL, SALESPEOPLE_ACCEPTED_SQL, load_result
 from tablekit.plans.sqltext import dmy_date_sql
 from tablekit.sources.feeds import read_feed
@@ -208,9 +208,10 @@ UNION ALL SELECT 'purchase_orders', 'odate_format',
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    sp = load_result(spark, data_dir, "salespeople").accepted
-    by = load_result(spark, data_dir, "buyers", {"salespeople": sp}).accepted
-    po = load_result(spark, data_dir, "purchase_orders", {"salespeople": sp, "buyers": by}).accepted
+    shared = SharedKeySets()
+    sp = load_result(spark, data_dir, "salespeople", {}, shared).accepted
+    by = load_result(spark, data_dir, "buyers", {"salespeople": sp}, shared).accepted
+    po = load_result(spark, data_dir, "purchase_orders", {"salespeople": sp, "buyers": by}, shared).accepted
     return sp, by, po
 
 
