@@ -58,7 +58,9 @@ def rejected_path(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}_rejected"
 
 
-def run_load(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> DataFrame:
+def run_load(
+    spark: SparkSession, data_dir: str, out_dir: str, name: str, shared_keys: SharedKeySets | None = None
+) -> DataFrame:
     """Write table ``name`` and its quarantine under ``out_dir``; return the stored table.
 
     Parents are read from ``out_dir`` and must have been written before. Each output is
@@ -68,7 +70,7 @@ def run_load(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> Dat
     acc, rej = accepted_path(out_dir, name), rejected_path(out_dir, name)
     if not is_published(spark, acc):
         parents = {p: spark.read.parquet(accepted_path(out_dir, p)) for p in PARENTS.get(name, ())}
-        result = validated_split(read_feed(spark, data_dir, name), SPECS[name], parents)
+        result = validated_split(read_feed(spark, data_dir, name), SPECS[name], parents, shared_keys=shared_keys)
         if not is_published(spark, rej):
             publish_parquet(result.rejected, rej)
         publish_parquet(result.accepted, acc)
@@ -77,9 +79,10 @@ def run_load(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> Dat
 
 def _stored_load(spark: SparkSession, data_dir: str, name: str, out_dir: str | None) -> DataFrame:
     out_dir = out_dir or new_run_folder(spark, "load")
+    shared = SharedKeySets()
     for parent in _ancestors(name):
-        run_load(spark, data_dir, out_dir, parent)
-    return run_load(spark, data_dir, out_dir, name)
+        run_load(spark, data_dir, out_dir, parent, shared)
+    return run_load(spark, data_dir, out_dir, name, shared)
 
 
 def _ancestors(name: str) -> list[str]:
@@ -101,8 +104,9 @@ def load_all_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or new_run_folder(spark, "load-all")
     parts = []
+    shared = SharedKeySets()
     for spec in LOAD_ORDER:
-        run_load(spark, data_dir, out_dir, spec.name)
+        run_load(spark, data_dir, out_dir, spec.name, shared)
         for kind, df in (
             ("input", read_feed(spark, data_dir, spec.name)),
             ("accepted", spark.read.parquet(accepted_path(out_dir, spec.name))),
