@@ -127,3 +127,15 @@ def test_replace_keeps_rules(spark):
     space.replace("buyers", space.table("buyers").where("cnum = 1"))
     assert stored.foreign_keys_to(space, "salespeople") == {"buyers": ["tablekit.fk.snum"]}
     assert sorted(space.tables()) == ["buyers"]
+
+
+def test_shared_key_sets_materialise_once(spark):
+    from tablekit.operators.joins import SharedKeySets
+
+    shared = SharedKeySets()
+    parent = spark.createDataFrame([(1,), (2,), (None,)], "snum bigint")
+    first = shared.lookup("salespeople", parent, "snum", "_a")
+    second = shared.lookup("salespeople", parent, "snum", "_b")
+    assert sorted(r["_a"] for r in first.collect()) == [1, 2]
+    assert sorted(r["_b"] for r in second.collect()) == [1, 2]
+    assert len(shared._sets) == 1
