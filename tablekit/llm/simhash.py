@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tablekit.llm.components import connected_components
-from tablekit.operators.joins import materialize
+from tablekit.operators.joins import bounded_broadcast, materialize
 
 TILE = 4096
 _COUNTS = ["bits", "q0", "q1", "q2", "q3"]
@@ -188,4 +188,4 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, id_column, text_column, shingle_words, radius)
     repeats = groups.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
-    return docs.join(repeats, id_column, "left_anti")
+    return docs.join(bounded_broadcast(repeats), id_column, "left_anti")
