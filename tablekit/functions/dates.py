@@ -14,7 +14,7 @@ MONTH_NAMES = [
 ]
 
 # Day of one or two digits, month as digits or letters, year of four or two digits.
-_DMY = r"^\d{1,2}-([A-Za-z]+|\d{1,2})-(\d{4}|\d{2})$"
+_DMY = r"^\d{1,2}-([A-Za-z]+|\d{1,2})-(\d{4}|\d{2})\z"
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -41,4 +41,4 @@ def checked_sqrt(c: ColumnOrName, what: str = "value") -> Column:
 def plain_digits_to_decimal(c: ColumnOrName, max_digits: int = 20) -> Column:
     """Read text made of 1 to ``max_digits`` ASCII digits as a whole number; anything else is NULL."""
     x = _col(c)
-    return F.when(x.rlike(rf"^[0-9]{{1,{max_digits}}}$"), x.try_cast(DecimalType(max_digits, 0)))
+    return F.when(x.rlike(rf"^[0-9]{{1,{max_digits}}}\z"), x.try_cast(DecimalType(max_digits, 0)))

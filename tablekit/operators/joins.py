@@ -1,8 +1,8 @@
 """Join helpers that decide broadcast versus shuffle from a measured size.
 
-A small side is broadcast only after it has been materialised once and its row count is
-known to be within a limit; beyond the limit the join is left to a shuffle (sort-merge with
-adaptive skew splitting). Materialising also cuts the lineage, so the small side is not
+A small side is broadcast only after it has been stored once and its files are known to be
+within a limit in bytes; beyond the limit the join is left to a shuffle (sort-merge with
+adaptive skew splitting). Storing it also cuts the lineage, so the small side is not
 recomputed by every join that uses it.
 """
 
@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.sources.store import new_run_folder
+from tablekit.sources.store import new_run_folder, stored_bytes
 
-# Rows of a key set that may be broadcast. At a few tens of bytes per key this keeps the
-# broadcast table well under 100 MB, small enough for every executor to hold.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Bytes of stored Parquet that may be broadcast. Decoded, such a table takes a few times as much,
+# which every executor can hold.
+BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -24,20 +24,24 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike ``checkpoint()``, which computes its input twice, this runs one job; the written
     table survives the loss of any executor and cuts the lineage.
     """
+    return df.sparkSession.read.parquet(_store(df))
+
+
+def _store(df: DataFrame) -> str:
     path = new_run_folder(df.sparkSession, "stage")
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return path
 
 
-def sized(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Materialise ``df`` and report whether it has at most ``max_rows`` rows."""
-    stored = materialize(df)
-    return stored, stored.count() <= max_rows
+def sized(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Store ``df`` and report whether its files are within ``BROADCAST_BYTES``."""
+    path = _store(df)
+    return df.sparkSession.read.parquet(path), stored_bytes(df.sparkSession, path) <= BROADCAST_BYTES
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialise ``df``; mark it for broadcast only when it has at most ``max_rows`` rows."""
-    stored, small = sized(df, max_rows)
+def bounded_broadcast(df: DataFrame) -> DataFrame:
+    """Store ``df``; mark it for broadcast only when its files are within ``BROADCAST_BYTES``."""
+    stored, small = sized(df)
     return F.broadcast(stored) if small else stored
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from tablekit.operators.joins import sized
+from tablekit.operators.joins import bounded_broadcast
 from tablekit.operators.rules import ROW_ID
 
 WINS = "_wins"
@@ -45,11 +45,10 @@ def _micros(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("long")
 
 
-def repeated_keys(rows: DataFrame, key: list[str]) -> tuple[DataFrame, bool]:
-    """Keys held by more than one row, materialised, and whether they are few enough to broadcast."""
+def repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Keys held by more than one row, stored, and broadcast when they are few enough."""
     counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    keys, small = sized(counts.where(F.col("_n") > 1).select(*key))
-    return (F.broadcast(keys) if small else keys), small
+    return bounded_broadcast(counts.where(F.col("_n") > 1).select(*key))
 
 
 def mark_key_winners(
@@ -62,12 +61,11 @@ def mark_key_winners(
     """Add boolean ``_wins`` to ``rows``: True for the one row that holds its key.
 
     ``values`` are the columns that decide whether two rows are identical (key columns may be
-    included; they are ignored). ``row_id`` must identify rows uniquely; among identical
-    winners the smallest id is kept.
+    included; they are ignored). ``row_id`` must identify rows uniquely and be stored with them, not
+    computed anew by every scan; among identical winners the smallest id is kept.
     """
     others = [v for v in values if v not in key and v != arrival]
-    dup_keys, few = repeated_keys(rows, key)
-    dups = rows.join(dup_keys, key, "left_semi")
+    dups = rows.join(repeated_keys(rows, key), key, "left_semi")
     if arrival is not None:
         t = _micros(dups, arrival)
         first = F.min(F.struct(t.alias("_t"), *[F.col(c) for c in others], F.col(row_id).alias("_id")))
@@ -79,10 +77,8 @@ def mark_key_winners(
     same = F.lit(True)
     for c in others:
         same = same & F.col(f"_first.{c}").eqNullSafe(F.col(f"_last.{c}"))
-    stats = stats.select(*key, F.col("_first._id").alias("_winner"), same.alias("_unique"))
-    # One row per repeated key: when those keys were few enough to broadcast, so is this.
-    if few:
-        stats = F.broadcast(stats)
+    # One row per repeated key, stored so that accepted and refused rows come from the same winners.
+    stats = bounded_broadcast(stats.select(*key, F.col("_first._id").alias("_winner"), same.alias("_unique")))
     flagged = rows.join(stats, key, "left")
     wins = F.col("_winner").isNull() | ((F.col(row_id) == F.col("_winner")) & F.col("_unique"))
     return flagged.withColumn(WINS, wins).drop("_winner", "_unique")

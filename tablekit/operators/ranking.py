@@ -6,7 +6,8 @@ total order over the sort columns; rows tied on every sort column share a positi
 partition, so it is computed here in a distributed way:
 
 1. count rows per distinct sort key (partial aggregation, so repeated keys are cheap);
-2. range-partition the distinct keys in sort order;
+2. range-partition the distinct keys in sort order and store them with their partition number,
+   since the boundaries are sampled and need not come out the same twice;
 3. inside each range partition, a running sum of counts gives positions relative to the
    partition; one row per partition, a table bounded by the partition count, gives offsets;
 4. join the positions back to the rows on the sort key (null-safe).
@@ -19,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablekit.operators.joins import materialize
+
 
 @dataclass(frozen=True)
 class SortKey:
@@ -52,7 +55,9 @@ def with_position(df: DataFrame, keys: list[SortKey], name: str = "pos", partiti
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [k.column for k in keys]
     counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_cnt"))
-    ordered = counts.repartitionByRange(n_parts, *[k.order() for k in keys]).withColumn("_part", F.spark_partition_id())
+    ordered = materialize(
+        counts.repartitionByRange(n_parts, *[k.order() for k in keys]).withColumn("_part", F.spark_partition_id())
+    )
     within = Window.partitionBy("_part").orderBy(*[k.order() for k in keys]).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -77,5 +82,9 @@ def with_position(df: DataFrame, keys: list[SortKey], name: str = "pos", partiti
 
 
 def sorted_by_position(df: DataFrame, keys: list[SortKey], name: str = "pos") -> DataFrame:
-    """Rows with their positions, delivered in position order (a range-partitioned sort)."""
-    return with_position(df, keys, name).orderBy(F.col(name).asc(), *[k.order() for k in keys])
+    """Rows with their positions, delivered in position order (a range-partitioned sort).
+
+    Rows that share a position are ordered by a hash of the whole row, so that very many of them
+    spread over several partitions.
+    """
+    return with_position(df, keys, name).orderBy(F.col(name).asc(), F.xxhash64(*df.columns))

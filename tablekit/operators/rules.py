@@ -94,11 +94,14 @@ def conform(raw: DataFrame, spec: TableSpec, with_row_id: bool = True) -> DataFr
     Returns the typed columns of ``spec``, ``_input`` (a struct of the raw values, for the
     quarantine), ``_codes`` (array of broken rule codes, empty when the row passes) and, when
     asked, ``_row_id``, a per-row identifier assigned at the scan. Foreign keys and the key
-    rule are not evaluated here; they need other tables or other rows.
+    rule are not evaluated here; they need other tables or other rows. A column that the batch
+    omits counts as NULL in every row, and so takes its default; a required one is refused.
     """
-    missing = [c for c in spec.columns if c not in raw.columns]
-    if missing:
-        raise ValueError(f"{spec.name}: input lacks columns {missing}")
+    given = raw.columns
+    omitted = [f for f in spec.fields if f.name not in given]
+    if missing := [f.name for f in omitted if f.required and f.default is None]:
+        raise ValueError(f"{spec.name}: input lacks required columns {missing}")
+    raw = raw.withColumns({f.name: F.lit(None).cast("string" if f.parse else f.dtype) for f in omitted}) if omitted else raw
     raw_types = dict(raw.dtypes)
     typed: list[Column] = []
     codes: list[Column] = []
@@ -128,7 +131,7 @@ def conform(raw: DataFrame, spec: TableSpec, with_row_id: bool = True) -> DataFr
         if raw_types.get(f.name) != f.dtype or f.parse is not None or f.decimal is not None:
             out = out.cast(f.dtype)
         typed.append(out.alias(f.name))
-    input_struct = F.struct(*[F.col(c) for c in raw.columns]).alias(INPUT)
+    input_struct = F.struct(*[F.col(c) for c in given]).alias(INPUT)
     # array_except drops the NULLs of rules that hold and keeps the pass in generated code.
     no_code = F.array(F.lit(None).cast("string"))
     code_array = F.array_except(F.array(*codes), no_code) if codes else F.array().cast("array<string>")

@@ -36,7 +36,7 @@ def order_struct(columns: list[str], tie_breaker: str) -> Column:
 
 
 def serial_accept(
-    rows: DataFrame, order_columns: list[str], unique_keys: list[str], row_id: str, max_rounds: int = 10_000
+    rows: DataFrame, order_columns: list[str], unique_keys: list[str], row_id: str
 ) -> DataFrame:
     """Ids of the rows a row-by-row load in ``order_columns`` order would accept.
 
@@ -45,7 +45,7 @@ def serial_accept(
     """
     undecided = materialize(rows.select(row_id, *unique_keys, order_struct(order_columns, row_id).alias(ORDER)))
     accepted_parts: list[DataFrame] = []
-    for _ in range(max_rounds):
+    while True:
         winners = undecided
         for k in unique_keys:
             firsts = undecided.where(F.col(k).isNotNull()).groupBy(k).agg(F.min(ORDER).alias("_first"))
@@ -61,8 +61,6 @@ def serial_accept(
         undecided = materialize(remaining)
         if undecided.isEmpty():
             break
-    else:
-        raise RuntimeError(f"serial load did not finish within {max_rounds} rounds")
     result = accepted_parts[0]
     for part in accepted_parts[1:]:
         result = result.unionByName(part)

@@ -1,14 +1,15 @@
 """Constrained loads: split a raw batch into accepted rows and a quarantine with reasons.
 
-Order of evaluation, all as lazy DataFrame work:
+Order of evaluation:
 
 1. row rules and typing in one narrow pass (``conform``);
 2. foreign keys, by a join of each reference to the parent's key set (broadcast when the
    measured key set is small, a shuffle join otherwise);
 3. keys already held by an existing table, when loading into one;
-4. the key rule among the passing rows of the batch (``mark_key_winners``).
+4. the checked rows are stored once, with their ids and rule codes;
+5. the key rule among the passing rows (``mark_key_winners``) and both outputs work on the stored rows.
 
-Every input row ends up in exactly one of the two outputs. Rows that break any row or
+The input is read once, and every input row ends up in exactly one of the two outputs. Rows that break any row or
 reference rule are listed with every code that applies; a row that passes them all but
 loses its key is listed as ``duplicate_key``.
 """
@@ -20,7 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.operators.joins import SharedKeySets, flag_reference
+from tablekit.functions.text import blank_to_null
+from tablekit.operators.joins import SharedKeySets, flag_reference, materialize
 from tablekit.operators.keys import WINS, mark_key_winners
 from tablekit.operators.rules import CODES, INPUT, ROW_ID, TableSpec, conform
 
@@ -94,8 +96,11 @@ def validated_split(
     if existing_keys is not None:
         rows = block_existing_keys(rows, spec, existing_keys)
 
-    passing = rows.where(F.size(CODES) == 0)
-    marked = mark_key_winners(passing, list(spec.key), spec.columns, spec.arrival, ROW_ID)
+    rows = materialize(rows)
+    # Padding hides differences between input values, so padded columns are compared as they came.
+    padded = {f"_came_{f.name}": blank_to_null(F.col(f"{INPUT}.{f.name}")) for f in spec.fields if f.pad_to and f.name in raw.columns}
+    passing = rows.where(F.size(CODES) == 0).withColumns(padded)
+    marked = mark_key_winners(passing, list(spec.key), [*spec.columns, *padded], spec.arrival, ROW_ID)
     accepted = marked.where(F.col(WINS)).select(*spec.columns)
 
     broken = rows.where(F.size(CODES) > 0).select(f"{INPUT}.*", F.array_sort(CODES).alias(REASONS))

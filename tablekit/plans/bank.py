@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.dates import parse_day_month_year
 from tablekit.operators.checks import length_violations
-from tablekit.plans.loads import LOAD_DEPOSITS_SQL, load_result
+from tablekit.plans.loads import LOAD_DEPOSITS_SQL, accepted_rows
 from tablekit.plans.sqltext import dmy_date_sql
 from tablekit.sources.feeds import read_feed
 
@@ -108,10 +108,10 @@ SELECT name_key, deposit_rows, loan_rows, deposit_amount, loan_amount FROM d JOI
 """
 
 
-def branch_deposit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_deposit_totals(spark: SparkSession, data_dir: str, loaded_dir: str | None = None) -> DataFrame:
     """Accepted deposits per branch, branch names compared trimmed and lower-cased: count,
     total amount, and first and last deposit date."""
-    acc = load_result(spark, data_dir, "deposits").accepted
+    acc = accepted_rows(spark, data_dir, "deposits", loaded_dir)
     return (
         acc.select(F.lower(F.trim("bname")).alias("branch"), "amount", "a_date")
         .groupBy("branch")

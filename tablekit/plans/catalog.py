@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.text import shortest_decimal_text
-from tablekit.plans.loads import load_result
+from tablekit.plans.loads import accepted_rows
 from tablekit.sources.feeds import read_feed
 
 
@@ -61,18 +61,16 @@ FROM jobs
 """
 
 
-def pay_outside_job_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def pay_outside_job_range(spark: SparkSession, data_dir: str, loaded_dir: str | None = None) -> DataFrame:
     """Loaded employees whose pay lies outside their job's pay range (bounds in either order).
-
-    The job catalogue is a small fixed table, so it is broadcast to the employee rows.
     """
-    emp = load_result(spark, data_dir, "employees").accepted.where(F.col("job_id").isNotNull())
+    emp = accepted_rows(spark, data_dir, "employees", loaded_dir).where(F.col("job_id").isNotNull())
     jobs = _jobs(spark, data_dir).select(
         "job_id",
         F.least("min_sal", "max_sal").alias("low_sal"),
         F.greatest("min_sal", "max_sal").alias("high_sal"),
     )
-    joined = emp.join(F.broadcast(jobs), "job_id")
+    joined = emp.join(jobs, "job_id")
     side = F.when(F.col("emp_sal") < F.col("low_sal"), F.lit("below")).when(
         F.col("emp_sal") > F.col("high_sal"), F.lit("above")
     )

@@ -38,13 +38,13 @@ def companies_above_mean(spark: SparkSession, data_dir: str, threshold: float =
 COMPANIES_ABOVE_MEAN_SQL = "SELECT cname FROM employments GROUP BY cname HAVING avg(salary) > 1500"
 
 
-def company_avg_excluding(spark: SparkSession, data_dir: str, excluded: str = "ACC") -> DataFrame:
+def company_avg_excluding(spark: SparkSession, data_dir: str, excluded: str = "Kaithemed Systems") -> DataFrame:
     """The mean salary of each company except ``excluded`` (exact, case-sensitive)."""
     e = _employments(spark, data_dir).where(F.col("cname") != excluded)
     return e.groupBy("cname").agg(F.avg("salary").cast("double").alias("avg_salary"))
 
 
-COMPANY_AVG_EXCLUDING_SQL = "SELECT cname, avg(salary) AS avg_salary FROM employments WHERE cname <> 'ACC' GROUP BY cname"
+COMPANY_AVG_EXCLUDING_SQL = "SELECT cname, avg(salary) AS avg_salary FROM employments WHERE cname <> 'Kaithemed Systems' GROUP BY cname"
 
 
 def duplicate_employment_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,7 +193,7 @@ SELECT * FROM employees WHERE starts_with(emp_name, 'A') OR substring(emp_name,
 """
 
 
-def name_length_and_prefix(spark: SparkSession, data_dir: str, length: int = 5, prefix: str = "Ani") -> DataFrame:
+def name_length_and_prefix(spark: SparkSession, data_dir: str, length: int = 5, prefix: str = "Kos") -> DataFrame:
     """Employees whose name has exactly ``length`` characters and starts with ``prefix``."""
     e = _employees(spark, data_dir)
     cond = (F.length("emp_name") == length) & F.col("emp_name").startswith(prefix)
@@ -201,7 +201,7 @@ def name_length_and_prefix(spark: SparkSession, data_dir: str, length: int = 5,
 
 
 NAME_LENGTH_AND_PREFIX_SQL = """
-SELECT emp_name, emp_no, emp_sal FROM employees WHERE length(emp_name) = 5 AND starts_with(emp_name, 'Ani')
+SELECT emp_name, emp_no, emp_sal FROM employees WHERE length(emp_name) = 5 AND starts_with(emp_name, 'Kos')
 """
 
 

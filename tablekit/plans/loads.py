@@ -2,7 +2,8 @@
 
 Each ``load_<table>`` returns the accepted rows of that table; ``load_result`` returns both
 the accepted rows and the quarantine. ``run_load`` writes both outputs and ``load_all_tables``
-runs every load in dependency order as one restartable job.
+runs every load in dependency order as one restartable job. With an ``out_dir``, a job keeps its
+tables there (``<table>`` and ``<table>_rejected``) and a rerun goes on where a stopped one ended.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from tablekit.operators.validate import LoadResult, validated_split
 from tablekit.plans.specs import LOAD_ORDER, SPECS
 from tablekit.plans.sqltext import dmy_date_sql
 from tablekit.sources.feeds import read_feed
-from tablekit.sources.store import is_published, new_run_folder, publish_parquet
+from tablekit.sources.store import exists, is_published, new_run_folder, publish_parquet
 
 # Parent tables each load needs, by table name.
 PARENTS = {
@@ -50,6 +51,13 @@ def load_result(
     return validated_split(read_feed(spark, data_dir, name), spec, parents, shared_keys=shared_keys)
 
 
+def accepted_rows(spark: SparkSession, data_dir: str, name: str, loaded_dir: str | None = None) -> DataFrame:
+    """Accepted rows of table ``name``: from ``loaded_dir`` when it was loaded there, else loaded now."""
+    if loaded_dir:
+        return spark.read.parquet(accepted_path(loaded_dir, name))
+    return load_result(spark, data_dir, name).accepted
+
+
 def accepted_path(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
 
@@ -123,49 +131,49 @@ def load_all_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
-def load_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The job catalogue under its rules, stored; rule-breaking rows go to the quarantine."""
-    return _stored_load(spark, data_dir, "jobs", None)
+    return _stored_load(spark, data_dir, "jobs", out_dir)
 
 
-def load_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_employees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Employees under NOT NULL, key, CHECK and length rules, stored with a quarantine."""
-    return _stored_load(spark, data_dir, "employees", None)
+    return _stored_load(spark, data_dir, "employees", out_dir)
 
 
-def load_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_deposits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deposits with leniently parsed dates and unique account numbers, stored with a quarantine."""
-    return _stored_load(spark, data_dir, "deposits", None)
+    return _stored_load(spark, data_dir, "deposits", out_dir)
 
 
-def load_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loans with unique loan numbers, stored with a quarantine."""
-    return _stored_load(spark, data_dir, "loans", None)
+    return _stored_load(spark, data_dir, "loans", out_dir)
 
 
-def load_salespeople(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_salespeople(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Salespeople under their primary key; the parent of buyers and orders."""
-    return _stored_load(spark, data_dir, "salespeople", None)
+    return _stored_load(spark, data_dir, "salespeople", out_dir)
 
 
-def load_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_buyers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sales customers with the rating default and a foreign key to the loaded salespeople."""
-    return _stored_load(spark, data_dir, "buyers", None)
+    return _stored_load(spark, data_dir, "buyers", out_dir)
 
 
-def load_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_purchase_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Orders under a primary key and foreign keys to loaded buyers and salespeople."""
-    return _stored_load(spark, data_dir, "purchase_orders", None)
+    return _stored_load(spark, data_dir, "purchase_orders", out_dir)
 
 
-def load_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_order_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Order lines under the composite key and the positive-quantity check."""
-    return _stored_load(spark, data_dir, "order_details", None)
+    return _stored_load(spark, data_dir, "order_details", out_dir)
 
 
-def load_employments(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_employments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Employee-to-company records under the unique-name and positive-salary rules."""
-    return _stored_load(spark, data_dir, "employments", None)
+    return _stored_load(spark, data_dir, "employments", out_dir)
 
 
 def order_rejections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -367,7 +375,7 @@ def append_orders(
     rej = f"{table_dir}/rejected/batch_id={batch_id}"
     if not is_published(spark, acc):
         blocked = None
-        if is_published(spark, f"{table_dir}/accepted"):
+        if exists(spark, f"{table_dir}/accepted"):
             prior = LoadResult(
                 accepted=spark.read.parquet(f"{table_dir}/accepted").where(F.col("batch_id") != batch_id),
                 rejected=spark.read.parquet(f"{table_dir}/rejected").where(F.col("batch_id") != batch_id),
@@ -452,17 +460,21 @@ SELECT order_no, received_at, ['duplicate_key'] FROM coded WHERE len(reasons) =
 # ---------------------------------------------------------------- quarantine overview
 
 
-def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejection_reason_counts(spark: SparkSession, data_dir: str, loaded_dir: str | None = None) -> DataFrame:
     """Rows each load sets aside, per table and rule code (a row with several codes counts
-    under each). One small aggregate over the quarantine of every table."""
+    under each). One small aggregate over the quarantine of every table, read from ``loaded_dir``
+    when the tables were loaded there."""
     parts = []
     accepted: dict[str, DataFrame] = {}
     shared = SharedKeySets()
     for spec in LOAD_ORDER:
-        parents = {p: accepted[p] for p in PARENTS.get(spec.name, ())}
-        result = load_result(spark, data_dir, spec.name, parents, shared)
-        accepted[spec.name] = result.accepted
-        rejected = result.rejected
+        if loaded_dir:
+            rejected = spark.read.parquet(rejected_path(loaded_dir, spec.name))
+        else:
+            parents = {p: accepted[p] for p in PARENTS.get(spec.name, ())}
+            result = load_result(spark, data_dir, spec.name, parents, shared)
+            accepted[spec.name] = result.accepted
+            rejected = result.rejected
         parts.append(rejected.select(F.lit(spec.name).alias("table_name"), F.explode("reasons").alias("reason")))
     union = parts[0]
     for p in parts[1:]:

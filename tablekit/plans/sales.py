@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablekit.functions.dates import month_start, parse_day_month_year
 from tablekit.operators.checks import orphans, repeated_values, valid_references
 from tablekit.operators.joins import SharedKeySets, flag_reference, key_set
-from tablekit.plans.loads import BUYERS_ACCEPTED_SQL, PURCHASE_ORDERS_ACCEPTED_SQL, SALESPEOPLE_ACCEPTED_SQL, load_result
+from tablekit.plans.loads import BUYERS_ACCEPTED_SQL, PURCHASE_ORDERS_ACCEPTED_SQL, SALESPEOPLE_ACCEPTED_SQL, accepted_rows, load_result
 from tablekit.plans.sqltext import dmy_date_sql
 from tablekit.sources.feeds import read_feed
 
@@ -207,7 +207,10 @@ UNION ALL SELECT 'purchase_orders', 'odate_format',
 # ---------------------------------------------------------------- accepted orders
 
 
-def _accepted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _accepted(spark: SparkSession, data_dir: str, loaded_dir: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Accepted salespeople, buyers and orders: from ``loaded_dir`` when they were loaded there, else loaded now."""
+    if loaded_dir:
+        return tuple(accepted_rows(spark, data_dir, t, loaded_dir) for t in ("salespeople", "buyers", "purchase_orders"))
     shared = SharedKeySets()
     sp = load_result(spark, data_dir, "salespeople", {}, shared).accepted
     by = load_result(spark, data_dir, "buyers", {"salespeople": sp}, shared).accepted
@@ -215,12 +218,12 @@ def _accepted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     return sp, by, po
 
 
-def salesperson_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def salesperson_order_totals(spark: SparkSession, data_dir: str, loaded_dir: str | None = None) -> DataFrame:
     """Accepted orders per accepted salesperson, with name and city.
 
     Orders are aggregated per salesperson before the join, so only one row per salesperson
     meets the salespeople table."""
-    sp, _, po = _accepted(spark, data_dir)
+    sp, _, po = _accepted(spark, data_dir, loaded_dir)
     per = po.where(F.col("snum").isNotNull()).groupBy("snum").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.count("amount").alias("amount_count"),
@@ -237,9 +240,9 @@ FROM sp JOIN po ON sp.snum = po.snum GROUP BY sp.snum, sp.sname, sp.city
 """
 
 
-def monthly_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_order_amounts(spark: SparkSession, data_dir: str, loaded_dir: str | None = None) -> DataFrame:
     """Accepted orders per calendar month of the order date: count and total amount."""
-    _, _, po = _accepted(spark, data_dir)
+    _, _, po = _accepted(spark, data_dir, loaded_dir)
     return (
         po.where(F.col("odate").isNotNull())
         .groupBy(month_start("odate").alias("month_start"))
@@ -255,10 +258,10 @@ FROM po WHERE odate IS NOT NULL GROUP BY 1
 """
 
 
-def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_order_summary(spark: SparkSession, data_dir: str, loaded_dir: str | None = None) -> DataFrame:
     """Each accepted customer with its rating and accepted-order count, total and date span;
     customers without orders are kept with a zero count."""
-    _, by, po = _accepted(spark, data_dir)
+    _, by, po = _accepted(spark, data_dir, loaded_dir)
     per = po.where(F.col("cnum").isNotNull()).groupBy("cnum").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("amount").cast("decimal(28,2)").alias("total_amount"),

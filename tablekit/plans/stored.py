@@ -50,7 +50,7 @@ def snapshot_employees(spark: SparkSession, data_dir: str, space: TableSpace | N
 def employee_archive_reshape(
     spark: SparkSession,
     data_dir: str,
-    name: str = "Anita",
+    name: str = "Ogeerun",
     emp_no: int = 103,
     space: TableSpace | None = None,
 ) -> DataFrame:
@@ -89,10 +89,10 @@ def update_commission_by_dept(
 def update_employee_names(
     spark: SparkSession,
     data_dir: str,
-    old_name: str = "Anita",
+    old_name: str = "Ogeerun",
     new_name: str = "Aman",
     emp_no: int = 103,
-    name_for_emp_no: str = "DHAVAL_23CS060",
+    name_for_emp_no: str = "RENAMED",
     space: TableSpace | None = None,
 ) -> DataFrame:
     """Replace ``old_name`` by ``new_name`` everywhere, then name employee ``emp_no``
@@ -262,7 +262,7 @@ SNAPSHOT_EMPLOYEES_SQL = "SELECT emp_no, emp_name FROM employees"
 
 EMPLOYEE_ARCHIVE_RESHAPE_SQL = """
 SELECT emp_no, emp_sal AS new_sal, emp_comm, dept_no, job_id, phone, hire_date
-FROM employees WHERE emp_name = 'Anita' AND NOT coalesce(emp_no = 103, false)
+FROM employees WHERE emp_name = 'Ogeerun' AND NOT coalesce(emp_no = 103, false)
 UNION ALL
 SELECT emp_no, emp_sal, emp_comm, dept_no, NULL, NULL, NULL FROM employees WHERE NOT coalesce(emp_no = 103, false)
 """
@@ -274,7 +274,7 @@ FROM employees
 """
 
 UPDATE_EMPLOYEE_NAMES_SQL = """
-SELECT emp_no, CASE WHEN emp_no = 103 THEN 'DHAVAL_23CS060' WHEN emp_name = 'Anita' THEN 'Aman' ELSE emp_name END AS emp_name,
+SELECT emp_no, CASE WHEN emp_no = 103 THEN 'RENAMED' WHEN emp_name = 'Ogeerun' THEN 'Aman' ELSE emp_name END AS emp_name,
        emp_sal, emp_comm, dept_no, job_id, phone, hire_date
 FROM employees
 """

@@ -2,10 +2,10 @@
 
 Two mechanisms are used:
 
-* ``publish_parquet`` writes a DataFrame into a staging folder beside its destination and
-  renames the folder into place when Spark's job commit has finished. A folder that exists
-  under its final name is therefore complete, which is what makes a restarted job able to
-  skip work that already finished.
+* ``publish_parquet`` writes a DataFrame into a staging folder beside its destination, renames the
+  folder into place when Spark's job commit has finished, and writes a marker file last. Only a
+  folder with the marker counts as complete, also where renaming copies file by file, as on
+  object stores. A restarted job skips complete tables and writes the others again.
 * ``TableSpace`` is a database in Spark's catalog whose files live under one folder. It is
   used for jobs that change stored tables (copies, row changes, schema changes), so table
   renames, ``ALTER TABLE`` and table properties are plain Spark SQL.
@@ -58,22 +58,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``."""
+    p, fs = _jvm_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
+_MARKER = "_PUBLISHED"
+
+
 def is_published(spark: SparkSession, path: str) -> bool:
-    """A table folder exists under its final name only after its write committed."""
-    return exists(spark, path)
+    """Whether a table was published completely under ``path``."""
+    return exists(spark, f"{path.rstrip('/')}/{_MARKER}")
 
 
 def publish_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` to a staging folder and rename it to ``path`` once the write committed.
+    """Write ``df`` to a staging folder, rename it to ``path``, and mark it as complete.
 
-    ``path`` must not exist yet; publishing never replaces or removes existing data.
+    Publishing never replaces a complete table and removes nothing. What a stopped run left under
+    ``path`` is renamed to a hidden folder beside it.
     """
     spark = df.sparkSession
-    if exists(spark, path):
+    path = path.rstrip("/")
+    if is_published(spark, path):
         raise FileExistsError(f"table already published at {path}")
-    parent, leaf = path.rstrip("/").rsplit("/", 1)
-    # Readers skip names starting with '_', so a staging folder is never read as data.
-    staging = f"{parent}/_staging-{leaf}-{uuid.uuid4().hex[:12]}"
+    parent = path.rsplit("/", 1)[0]
+    tag = uuid.uuid4().hex[:12]
+    # Readers skip names that start with '_', unless they hold a '=' as partition folders do.
+    staging = f"{parent}/_staging-{tag}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -81,8 +93,11 @@ def publish_parquet(df: DataFrame, path: str, partition_by: list[str] | None = N
     src, fs = _jvm_path(spark, staging)
     dst, _ = _jvm_path(spark, path)
     fs.mkdirs(dst.getParent())
+    if fs.exists(dst) and not fs.rename(dst, _jvm_path(spark, f"{parent}/_incomplete-{tag}")[0]):
+        raise OSError(f"could not move the incomplete table at {path} aside")
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {staging} as {path}")
+    fs.create(_jvm_path(spark, f"{path}/{_MARKER}")[0]).close()
     return path
 
 
@@ -92,8 +107,8 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 class TableSpace:
     """A catalog database whose tables are stored as Parquet under ``root``.
 
-    Replacing a table writes the new contents as a separate table first and swaps names
-    only after that write has committed, so a failed change leaves the old table in place.
+    Replacing a table writes the new contents into a folder of their own first and then points
+    the table to that folder, so a failed change leaves the old table in place.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
@@ -127,10 +142,17 @@ class TableSpace:
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table's contents with ``df`` (which may read the table itself).
 
-        The new contents are written completely under a staging name; only then are the names
-        swapped and the old contents dropped, so readers never see a partial or missing table.
+        With the same columns, one change of the table's location switches from the old contents to
+        the complete new ones; foreign-key rules stay, and so do the old files. New columns need a new
+        table, whose name is swapped with the old one.
         """
         tag = uuid.uuid4().hex[:8]
+        if df.dtypes == self.table(name).dtypes:
+            folder = f"{self.root}/{name}__{tag}"
+            df.write.mode("errorifexists").parquet(folder)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{folder}'")
+            self.spark.catalog.refreshTable(self.qualified(name))
+            return self.table(name)
         staging, retired = f"{name}__next_{tag}", f"{name}__old_{tag}"
         df.write.format("parquet").mode("errorifexists").saveAsTable(self.qualified(staging))
         props = self.properties(name)

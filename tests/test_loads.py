@@ -51,25 +51,25 @@ def test_orders_with_two_parents(spark):
     # Made-up sales rows for the test: one orphan customer, one orphan salesperson,
     # a bad date, an exact repeat, a later correction and a tie of differing rows.
     sales = spark.createDataFrame(
-        [(1001, "Peel", "London", D("0.12")), (1002, "Serres", "San Jose", D("0.13"))],
+        [(1001, "Ovrana", "Teskil", D("0.12")), (1002, "Mubelo", "Porvik", D("0.13"))],
         "snum bigint, sname string, city string, comm decimal(5,2)",
     )
     buyers = spark.createDataFrame(
-        [(2001, "Hoffman", "London", None, 1001), (2002, "Giovanni", "Rome", 200, 1003), (2003, "Liu", "", 200, None)],
+        [(2001, "Quilda", "Teskil", None, 1001), (2002, "Zembri", "Arunda", 200, 1003), (2003, "Yppo", "", 200, None)],
         "cnum bigint, cname string, city string, rating bigint, snum bigint",
     )
     b = validated_split(buyers, BUYERS, {"salespeople": sales})
-    assert sorted(tuple(r) for r in b.accepted.collect()) == [(2001, "Hoffman", "London", 10, 1001), (2003, "Liu", None, 200, None)]
+    assert sorted(tuple(r) for r in b.accepted.collect()) == [(2001, "Quilda", "Teskil", 10, 1001), (2003, "Yppo", None, 200, None)]
     assert [r["reasons"] for r in b.rejected.collect()] == [["no_salesperson"]]
 
     t1, t2 = T(2024, 1, 1, 9), T(2024, 1, 2, 9)
     orders = spark.createDataFrame(
         [
-            (3001, D("18.69"), "10-03-1990", 2001, 1001, t1),
-            (3001, D("18.69"), "10-03-1990", 2001, 1001, t1),  # exact repeat: loads once
-            (3001, D("99.00"), "10-03-1990", 2001, 1001, t2),  # later correction: refused
-            (3002, D("5.00"), "10-MAR-1990", 2002, 1001, t1),  # customer refused by its own load
-            (3003, D("5.00"), "31-02-1990", None, 1002, t1),  # impossible date
+            (3001, D("41.07"), "14-08-2021", 2001, 1001, t1),
+            (3001, D("41.07"), "14-08-2021", 2001, 1001, t1),  # exact repeat: loads once
+            (3001, D("99.00"), "14-08-2021", 2001, 1001, t2),  # later correction: refused
+            (3002, D("5.00"), "14-AUG-2021", 2002, 1001, t1),  # customer refused by its own load
+            (3003, D("5.00"), "31-02-2021", None, 1002, t1),  # impossible date
             (3004, D("7.00"), None, 2003, 1009, t1),  # unknown salesperson
             (3005, D("1.00"), "01-01-2020", None, None, t1),
             (3005, D("2.00"), "01-01-2020", None, None, t1),  # tie of differing rows: both refused
@@ -78,7 +78,7 @@ def test_orders_with_two_parents(spark):
         "order_no bigint, amount decimal(18,2), odate string, cnum bigint, snum bigint, received_at timestamp_ntz",
     )
     r = validated_split(orders, PURCHASE_ORDERS, {"salespeople": sales, "buyers": b.accepted})
-    assert [tuple(x) for x in r.accepted.collect()] == [(3001, D("18.69"), datetime.date(1990, 3, 10), 2001, 1001, t1)]
+    assert [tuple(x) for x in r.accepted.collect()] == [(3001, D("41.07"), datetime.date(2021, 8, 14), 2001, 1001, t1)]
     reasons = sorted((x["order_no"] or 0, tuple(x["reasons"])) for x in r.rejected.collect())
     assert reasons == [
         (0, ("bad_date", "missing_key")),
@@ -95,8 +95,8 @@ def test_orders_with_two_parents(spark):
 def test_employee_rules_and_padding(spark):
     # Made-up employee rows for the test.
     rows = [
-        (101, "Anita", D("3000.00"), D("0.0"), 20, "FI_ACC", "9876543210", datetime.date(2020, 1, 1)),
-        (102, "Ravi", D("2000.00"), None, 10, None, "12345", datetime.date(2020, 1, 1)),
+        (101, "Wexo", D("3000.00"), D("0.0"), 20, "FI_ACC", "9876543210", datetime.date(2020, 1, 1)),
+        (102, "Tulmi", D("2000.00"), None, 10, None, "12345", datetime.date(2020, 1, 1)),
         (103, "", D("2000.00"), None, 10, None, None, datetime.date(2020, 1, 1)),
         (104, "Kim", D("0.00"), D("-1.0"), 1000, None, "+91-9876543210", datetime.date(2020, 1, 1)),
         (105, "Joe", D("1000000.00"), None, 10, None, None, datetime.date(2020, 1, 1)),

@@ -91,8 +91,18 @@ def test_guarded_delete_refused_then_applied(spark, odd_dir):
     )
     refused = stored.delete_salespeople_guarded(spark, odd_dir, busy_city)
     assert refused.refused and refused.blockers.count() > 0 and refused.table.count() == sp.count()
-    applied = stored.delete_salespeople_guarded(spark, odd_dir, "a city with nobody")
-    assert not applied.refused and applied.table.count() == sp.count()
+    space = TableSpace(spark)
+    space.create("salespeople", sp.limit(0).unionByName(spark.createDataFrame([(-7, "Ovrana", "Nowhere", None), (-8, "Mubelo", None, None)], sp.schema)))
+    applied = stored.delete_salespeople_guarded(spark, odd_dir, "Nowhere", space)
+    assert not applied.refused and [r["snum"] for r in applied.table.collect()] == [-8]
+
+
+def test_snapshot_holds_every_row(spark, small_dir):
+    space = TableSpace(spark)
+    stored.snapshot_employees(spark, small_dir, space=space)
+    raw = read_feed(spark, small_dir, "employees")
+    copies = [space.table(t) for t in space.tables() if space.table(t).columns == raw.columns]
+    assert copies and all(c.exceptAll(raw).isEmpty() and raw.exceptAll(c).isEmpty() for c in copies)
 
 
 def test_fixed_width_refuses_long_values(spark):
@@ -129,6 +139,15 @@ def test_replace_keeps_rules(spark):
     assert sorted(space.tables()) == ["buyers"]
 
 
+def test_stopped_replace_leaves_the_old_table(spark):
+    space = TableSpace(spark)
+    space.create("t", spark.createDataFrame([(1,), (2,)], "k int"))
+    with pytest.raises(Exception, match="stopped"):
+        space.replace("t", space.table("t").select(F.when(F.col("k") == 2, F.raise_error(F.lit("stopped"))).otherwise(F.col("k")).cast("int").alias("k")))
+    assert sorted(r["k"] for r in space.table("t").collect()) == [1, 2]
+    assert [r["k"] for r in space.replace("t", space.table("t").where("k = 2")).collect()] == [2]
+
+
 def test_shared_key_sets_materialise_once(spark):
     from tablekit.operators.joins import SharedKeySets
 
