@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tablekit.operators.joins import bounded_broadcast
 
 WINDOW = 5
-_TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d_]+|[.!?\n]")
-_NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
+_TOKEN = re.compile(r"\d[\d.,:/]*\d|\w+|[.!?\n]")
+_NUMBER, _UNIT, _NAME = (np.uint64(xxhash.xxh64_intdigest(kind)) for kind in ("<number>", "<unit>", "<name>"))
+_END, _DIGITS, _MEASURE, _CAPITAL = 1, 2, 4, 8
 _ROWS = 1 << 18
 
 #: Units of measure that may follow a number, in lower case.
@@ -32,52 +33,72 @@ UNITS = frozenset(
 )
 
 
-def template(text: str | None) -> tuple[list[str], list[str | None]]:
-    """Template tokens of a text, and the value behind each placeholder (None for a plain word).
+class _Vocabulary(dict):
+    """Gives every token a number, under which its hash and its classes are kept as arrays."""
 
-    A name is a capitalised word that does not start a sentence or line. Plain words are lower-cased.
+    def __init__(self) -> None:
+        super().__init__()
+        self.hashes, self.classes = np.empty(_ROWS, dtype=np.uint64), np.empty(_ROWS, dtype=np.uint8)
+
+    def __missing__(self, token: str) -> int:
+        number, lower = len(self), token.lower()
+        if number == len(self.hashes):
+            self.hashes, self.classes = np.resize(self.hashes, 2 * number), np.resize(self.classes, 2 * number)
+        self.hashes[number] = xxhash.xxh64_intdigest(lower)
+        self.classes[number] = (
+            _END * (token in ".!?\n") | _DIGITS * token[0].isdecimal() | _MEASURE * (lower in UNITS) | _CAPITAL * (lower != token)
+        )
+        self[token] = number
+        return number
+
+
+def template(text: str | None, vocabulary: _Vocabulary) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of a text, the places of its words, the hashes of its template, and which tokens are plain words.
+
+    Numbers, units after a number, and names are replaced. A name is a capitalised word that does not
+    start a sentence or line. Case does not matter for plain words.
     """
-    tokens, values = [], []
-    start, number = True, False
-    for token in _TOKEN.findall(text or ""):
-        if token in ".!?\n":
-            start, number = True, False
-            continue
-        lower = token.lower()
-        kind = _NUMBER if token[0].isdecimal() else _UNIT if number and lower in UNITS else _NAME if not start and lower != token else None
-        tokens.append(kind or lower)
-        values.append(lower if kind else None)
-        start, number = False, kind is _NUMBER
-    return tokens, values
+    tokens = _TOKEN.findall(text or "")
+    numbers = np.fromiter(map(vocabulary.__getitem__, tokens), dtype=np.int64, count=len(tokens))
+    hashes, classes = vocabulary.hashes[numbers], vocabulary.classes[numbers]
+    before = np.concatenate([[_END], classes[:-1]]) if len(tokens) else classes
+    number = (classes & _DIGITS) > 0
+    unit = ((classes & _MEASURE) > 0) & ((before & _DIGITS) > 0)
+    name = ((classes & _CAPITAL) > 0) & ((before & _END) == 0) & ~unit
+    hashes = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], hashes)
+    kept = np.flatnonzero((classes & _END) == 0)
+    return tokens, kept, hashes[kept], ~(number | unit | name)[kept]
 
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    known: dict[str, int] = {}
+    vocabulary = _Vocabulary()
     factors = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(WINDOW)], dtype=np.uint64)
     for batch in batches:
         parts, rows = [], 0
         for key, text in batch.itertuples(index=False):
-            tokens, values = template(text)
-            count = len(tokens) - WINDOW + 1
+            tokens, places, codes, plain = template(text, vocabulary)
+            count = len(places) - WINDOW + 1
             if count < 1:
                 continue
-            for token in set(tokens).difference(known):
-                known[token] = xxhash.xxh64_intdigest(token)
-            codes = np.fromiter(map(known.__getitem__, tokens), dtype=np.uint64, count=len(tokens))
-            plain = np.fromiter((v is None for v in values), dtype=np.int8, count=len(values))
             hashes = sum(codes[k : k + count] * factors[k] for k in range(WINDOW))
-            words = sum(plain[k : k + count] for k in range(WINDOW))
+            words = sum(plain[k : k + count].astype(np.int8) for k in range(WINDOW))
             at = np.flatnonzero(words >= 2)
-            slots = [None if words[i] == WINDOW else "\t".join(v for v in values[i : i + WINDOW] if v) for i in at]
-            parts.append(pd.DataFrame({"id": key, "at": at, "hash": hashes[at].view(np.int64), "slots": pd.Series(slots, dtype=object)}))
+            slots = np.full(count, None, dtype=object)
+            for i in np.flatnonzero((words >= 2) & (words < WINDOW)):
+                slots[i] = "\t".join(tokens[places[k]].lower() for k in range(i, i + WINDOW) if not plain[k])
+            parts.append((np.full(len(at), key), at, hashes[at].view(np.int64), slots[at]))
             rows += len(at)
             if rows >= _ROWS:
-                yield pd.concat(parts)
+                yield _table(parts)
                 parts, rows = [], 0
-            if len(known) > _ROWS:
-                known.clear()
+            if len(vocabulary) > _ROWS:
+                vocabulary = _Vocabulary()
         if parts:
-            yield pd.concat(parts)
+            yield _table(parts)
+
+
+def _table(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    return pd.DataFrame(dict(zip(("id", "at", "hash", "slots"), map(np.concatenate, zip(*parts, strict=True)), strict=True)))
 
 
 def template_windows(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
