@@ -46,7 +46,7 @@ class _Vocabulary(dict):
             self.hashes, self.classes = np.resize(self.hashes, 2 * number), np.resize(self.classes, 2 * number)
         self.hashes[number] = xxhash.xxh64_intdigest(lower)
         self.classes[number] = (
-            _END * (token in ".!?\n") | _DIGITS * token[0].isdecimal() | _MEASURE * (lower in UNITS) | _CAPITAL * (lower != token)
+            _END * (token in ".!?\n") | _DIGITS * token[0].isdecimal() | _MEASURE * (lower in UNITS) | _CAPITAL * (lower != token and not token.isupper())
         )
         self[token] = number
         return number
@@ -56,7 +56,7 @@ def template(text: str | None, vocabulary: _Vocabulary) -> tuple[list[str], np.n
     """Tokens of a text, the places of its words, the hashes of its template, and which tokens are plain words.
 
     Numbers, units after a number, and names are replaced. A name is a capitalised word that does not
-    start a sentence or line. Case does not matter for plain words.
+    start a sentence or line; words wholly in capitals are none. Case does not matter for plain words.
     """
     tokens = _TOKEN.findall(text or "")
     numbers = np.fromiter(map(vocabulary.__getitem__, tokens), dtype=np.int64, count=len(tokens))
@@ -122,18 +122,20 @@ def find_benchmark_items(
     """Documents that hold benchmark items: id, item id and ``coverage`` (share of the item's windows).
 
     NULL texts, NULL ids and texts under five words match nothing, on either side. Rows that share an id
-    count as one text.
+    count as one text. Names cannot be told in texts wholly in capitals or small letters, so each item is also
+    looked for in small letters, and the form that is covered best counts.
     """
-    items = template_windows(benchmark, item_column, item_text_column).select(
-        F.col("id").alias("item"), F.col("at").alias("item_at"), "hash", F.col("slots").alias("item_slots")
+    forms = [benchmark, benchmark.withColumn(item_text_column, F.lower(item_text_column))]
+    named, small = (template_windows(b, item_column, item_text_column).withColumn("form", F.lit(i)) for i, b in enumerate(forms))
+    known = bounded_broadcast(
+        named.unionByName(small).select(F.col("id").alias("item"), "form", F.col("at").alias("item_at"), "hash", F.col("slots").alias("item_slots"))
     )
-    known = bounded_broadcast(items)
-    sizes = known.groupBy("item").agg(F.count_distinct("item_at").alias("windows"))
+    sizes = known.groupBy("item", "form").agg(F.count_distinct("item_at").alias("windows"))
     split = lambda slots: F.split(F.coalesce(slots, F.lit("")), "\t")
     aligned = (
         template_windows(docs, id_column, text_column)
         .join(known, "hash")
-        .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
+        .groupBy("id", "item", "form", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
             F.collect_set("item_at").alias("found"),
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(split(F.col("item_slots")).alias("item"), split(F.col("slots")).alias("doc"))))).alias("pairs"),
@@ -142,10 +144,11 @@ def find_benchmark_items(
     consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"])))
     return (
         aligned.where(consistent)
-        .groupBy("id", "item")
+        .groupBy("id", "item", "form")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"))
-        .join(sizes, "item")
-        .select(F.col("id").alias(id_column), F.col("item").alias(item_column), (F.col("found") / F.col("windows")).alias("coverage"))
+        .join(sizes, ["item", "form"])
+        .groupBy(F.col("id").alias(id_column), F.col("item").alias(item_column))
+        .agg(F.max(F.col("found") / F.col("windows")).alias("coverage"))
         .where(F.col("coverage") >= covered)
     )
 
