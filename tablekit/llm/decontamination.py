@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ _TOKEN = re.compile(r"\d[\d.,:/]*\d|\w+|[.!?\n]")
 _NUMBER, _UNIT, _NAME = (np.uint64(xxhash.xxh64_intdigest(kind)) for kind in ("<number>", "<unit>", "<name>"))
 _END, _DIGITS, _MEASURE, _CAPITAL = 1, 2, 4, 8
 _ROWS = 1 << 18
+_MARKS = 1 << 23  # bits in the table of benchmark hashes, which is 1 MB whatever the benchmark's size
 
 #: Units of measure that may follow a number, in lower case.
 UNITS = frozenset(
@@ -70,7 +72,20 @@ def template(text: str | None, vocabulary: _Vocabulary) -> tuple[list[str], np.n
     return tokens, kept, hashes[kept], ~(number | unit | name)[kept]
 
 
-def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _marks(windows: DataFrame) -> np.ndarray:
+    """A table of ``_MARKS`` bits in which the last digits of every hash are marked."""
+    word, bits = F.expr(f"(hash & {_MARKS - 1}) div 64").alias("word"), F.expr("bit_or(shiftleft(1L, cast(hash & 63 as int)))").alias("bits")
+    marks = np.zeros(_MARKS // 64, dtype=np.int64)
+    for row in windows.groupBy(word).agg(bits).collect():
+        marks[row["word"]] = row["bits"]
+    return marks.view(np.uint64)
+
+
+def _marked(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    return (marks[(hashes & np.uint64(_MARKS - 1)) >> np.uint64(6)] >> (hashes & np.uint64(63))) & np.uint64(1) > 0
+
+
+def _windows(batches: Iterator[pd.DataFrame], marks: np.ndarray | None) -> Iterator[pd.DataFrame]:
     vocabulary = _Vocabulary()
     factors = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(WINDOW)], dtype=np.uint64)
     for batch in batches:
@@ -82,11 +97,11 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             hashes = sum(codes[k : k + count] * factors[k] for k in range(WINDOW))
             words = sum(plain[k : k + count].astype(np.int8) for k in range(WINDOW))
-            at = np.flatnonzero(words >= 2)
-            slots = np.full(count, None, dtype=object)
-            for i in np.flatnonzero((words >= 2) & (words < WINDOW)):
-                slots[i] = "\t".join(tokens[places[k]].lower() for k in range(i, i + WINDOW) if not plain[k])
-            parts.append((np.full(len(at), key), at, hashes[at].view(np.int64), slots[at]))
+            at = np.flatnonzero(words >= 2 if marks is None else (words >= 2) & _marked(hashes, marks))
+            slots = np.full(len(at), None, dtype=object)
+            for n in np.flatnonzero(words[at] < WINDOW):
+                slots[n] = "\t".join(tokens[places[k]].lower() for k in range(at[n], at[n] + WINDOW) if not plain[k])
+            parts.append((np.full(len(at), key), at, hashes[at].view(np.int64), slots))
             rows += len(at)
             if rows >= _ROWS:
                 yield _table(parts)
@@ -101,13 +116,13 @@ def _table(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
     return pd.DataFrame(dict(zip(("id", "at", "hash", "slots"), map(np.concatenate, zip(*parts, strict=True)), strict=True)))
 
 
-def template_windows(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
+def template_windows(texts: DataFrame, id_column: str, text_column: str, marks: np.ndarray | None = None) -> DataFrame:
     """Runs of ``WINDOW`` template tokens: ``id``, ``at``, ``hash`` and ``slots`` (values, tab-separated).
 
-    Runs with fewer than two plain words say too little and are left out.
+    Runs with fewer than two plain words say too little and are left out. So are runs that ``marks`` rules out.
     """
     pairs = texts.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), text_column)
-    return pairs.mapInPandas(_windows, "id long, at int, hash long, slots string")
+    return pairs.mapInPandas(partial(_windows, marks=marks), "id long, at int, hash long, slots string")
 
 
 def find_benchmark_items(
@@ -133,7 +148,7 @@ def find_benchmark_items(
     sizes = known.groupBy("item", "form").agg(F.count_distinct("item_at").alias("windows"))
     split = lambda slots: F.split(F.coalesce(slots, F.lit("")), "\t")
     aligned = (
-        template_windows(docs, id_column, text_column)
+        template_windows(docs, id_column, text_column, _marks(known))
         .join(known, "hash")
         .groupBy("id", "item", "form", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
