@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.operators.joins import bounded_broadcast
 
 SIZE = 2048
 UNKNOWN = "und"
@@ -92,7 +93,8 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, sample_per_language: i
 
     counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
     draw = F.pmod(F.xxhash64("id", F.lit("language sample")), F.lit(1_000_000)) / 1_000_000
-    chosen = known.join(counts, "lang").where(draw * F.col("texts") < sample_per_language).select("lang", "text")
+    # With the counts broadcast, only the sample is shuffled by language, never all texts.
+    chosen = known.join(bounded_broadcast(counts), "lang").where(draw * F.col("texts") < sample_per_language).select("lang", "text")
 
     def cluster(rows: pd.DataFrame) -> pd.DataFrame:
         centres = _clusters(_weighted(rows["text"].sort_values(), idf), clusters)
