@@ -153,6 +153,19 @@ _NUMBERED = re.compile(r"[+(]?\d|[A-Z]{2}\d\d")
 _COMPILED = tuple((kind, re.compile(pattern, re.ASCII), rewrite) for kind, pattern, rewrite in KINDS)
 
 
+def _ends(kind: str, value: str) -> list[int]:
+    """Lengths at which a matched value may end, likeliest first.
+
+    An expiry date, a security code or a currency may follow a number with only a space between, and the
+    match then holds both. A card that is complete after groups of four or more digits ends there; lists of
+    shorter numbers are only taken whole, since some part of them nearly always has a right check digit.
+    """
+    inner = [i for i, c in enumerate(value) if c in " -"]
+    if kind == "card":
+        return [*(i for i in inner if min(map(len, re.split("[ -]", value[:i]))) >= 4), len(value)]
+    return [len(value), *reversed(inner)] if kind == "iban" else [len(value)]
+
+
 @lru_cache(maxsize=1 << 16)
 def _rewritten(rewrite: Rewrite, value: str, key: bytes) -> str | None:
     return rewrite(value, key)
@@ -164,12 +177,13 @@ def pseudonymise_text(text: str, key: bytes) -> tuple[str, int]:
     while place:
         at = place.start()
         following = place.end()
-        for _, pattern, rewrite in _COMPILED:
+        for kind, pattern, rewrite in _COMPILED:
             match = pattern.match(text, at)
-            fresh = match and _rewritten(rewrite, match[0], key)
+            tried = ((end, _rewritten(rewrite, match[0][:end], key)) for end in _ends(kind, match[0])) if match else ()
+            end, fresh = next((t for t in tried if t[1]), (0, None))
             if fresh:
                 parts += [text[kept:at], fresh]
-                kept = following = match.end()
+                kept = following = at + end
                 count += 1
                 break
         place = _NUMBERED.search(text, following)
