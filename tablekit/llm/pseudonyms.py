@@ -176,7 +176,8 @@ def pseudonymise_text(text: str, key: bytes) -> tuple[str, int]:
     parts, count, kept, place = [], 0, 0, _NUMBERED.search(text)
     while place:
         at = place.start()
-        following = place.end()
+        # Behind a bracket or plus sign, a value may still start at the digit.
+        following = at + 1 if text[at] in "(+" else place.end()
         for kind, pattern, rewrite in _COMPILED:
             match = pattern.match(text, at)
             tried = ((end, _rewritten(rewrite, match[0][:end], key)) for end in _ends(kind, match[0])) if match else ()
