@@ -104,11 +104,15 @@ def _social_security(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
-    """Year-month-day, day-month-year, or month-day-year where only that is a date; 1900 to 2099."""
+    """Year-month-day, day-month-year, or month-day-year where only that is a date; 1900 to 2099.
+
+    Days and months get a leading zero unless the original has one of a single digit.
+    """
     first, a, second, b = re.split(r"([-/.])", text)[:4]
     third = re.split(r"[-/.]", text)[2]
     if a != b:
         return None
+    width = min(len(first), len(second), len(third))
     orders = ["ymd"] if len(first) == 4 else ["dmy", "mdy"]
     for order in orders:
         named = dict(zip(order, (first, second, third), strict=True))
@@ -118,7 +122,7 @@ def _date(text: str, key: bytes) -> str | None:
             continue
         if 0 <= day < _DAYS:
             fresh = datetime.date.fromordinal(_FIRST_DAY + permute(day, _DAYS, key, "date"))
-            return a.join({"y": f"{fresh.year}", "m": f"{fresh.month:02d}", "d": f"{fresh.day:02d}"}[part] for part in order)
+            return a.join({"y": f"{fresh.year}", "m": f"{fresh.month:0{width}d}", "d": f"{fresh.day:0{width}d}"}[part] for part in order)
     return None
 
 
@@ -143,7 +147,7 @@ KINDS: tuple[tuple[str, str, Rewrite], ...] = (
     ("iban", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", _bank_account),
     ("card", r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)", _card),
     ("ssn", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", _social_security),
-    ("date", r"(?<![\w.-])(?:\d{4}([-/.])\d{2}\1\d{2}|\d{2}([-/.])\d{2}\2\d{4})(?![\w-])", _date),
+    ("date", r"(?<![\w.-])(?:\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4})(?:(?![\w-])|(?=[Tt]\d\d))", _date),
     ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", _address),
     ("phone", r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)", _phone),
     ("phone", r"(?<!\w)\+\d{1,3}(?:[ .-]?\d){9,12}(?!\w)", _phone),
