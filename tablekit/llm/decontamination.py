@@ -23,7 +23,8 @@ from tablekit.operators.joins import bounded_broadcast
 WINDOW = 5
 _TOKEN = re.compile(r"\d[\d.,:/]*\d|\w+|[.!?\n]")
 _NUMBER, _UNIT, _NAME = (np.uint64(xxhash.xxh64_intdigest(kind)) for kind in ("<number>", "<unit>", "<name>"))
-_END, _DIGITS, _MEASURE, _CAPITAL = 1, 2, 4, 8
+_END, _DIGITS, _MEASURE, _CAPITAL, _COMMON = 1, 2, 4, 8, 16
+_APART = np.uint64(0xD6E8FEB86659FD93)  # keeps the hashes of different readings apart
 _ROWS = 1 << 18
 _MARKS = 1 << 23  # bits in the table of benchmark hashes, which is 1 MB whatever the benchmark's size
 
@@ -34,6 +35,18 @@ UNITS = frozenset(
     month months year years dollar dollars euro euros cent cents percent degree degrees""".split()
 )
 
+#: Words that often start a sentence and are no names, in lower case.
+STARTERS = frozenset(
+    """a an the this that these those i you he she it we they my your his her its our their there here what which who whom
+    whose when where why how if then so but and or not no for in on at by from to of with without after before during while
+    since until as because although each every all some any both many most is are was were do does did has have had can
+    could should would let find calculate compute determine solve evaluate simplify prove show write given suppose assume
+    consider question answer one two three four five six seven eight nine ten
+    el la los las un una qué que cuál cuántos cuántas cómo dónde cuándo quién si en
+    le les une des quel quelle quels quelles combien comment où quand qui pourquoi dans
+    der die das ein eine welche welcher welches was wie wer wo wann warum wenn wieviel""".split()
+)
+
 
 class _Vocabulary(dict):
     """Gives every token a number, under which its hash and its classes are kept as arrays."""
@@ -48,17 +61,23 @@ class _Vocabulary(dict):
             self.hashes, self.classes = np.resize(self.hashes, 2 * number), np.resize(self.classes, 2 * number)
         self.hashes[number] = xxhash.xxh64_intdigest(lower)
         self.classes[number] = (
-            _END * (token in ".!?\n") | _DIGITS * token[0].isdecimal() | _MEASURE * (lower in UNITS) | _CAPITAL * (lower != token and not token.isupper())
+            _END * (token in ".!?\n")
+            | _DIGITS * token[0].isdecimal()
+            | _MEASURE * (lower in UNITS)
+            | _CAPITAL * (lower != token and not token.isupper())
+            | _COMMON * (lower in STARTERS)
         )
         self[token] = number
         return number
 
 
-def template(text: str | None, vocabulary: _Vocabulary) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of a text, the places of its words, the hashes of its template, and which tokens are plain words.
+def template(text: str | None, vocabulary: _Vocabulary) -> tuple[list[str], np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Tokens of a text, the places of its words, and its readings: hashes of a template, and which words are plain.
 
-    Numbers, units after a number, and names are replaced. A name is a capitalised word that does not
-    start a sentence or line; words wholly in capitals are none. Case does not matter for plain words.
+    Numbers, units after a number, and names are replaced. In the first reading, a name is a capitalised word
+    that does not start a sentence or line. In the second, it is any capitalised word but the ``STARTERS``,
+    so that names are found at the start of sentences too, and a text reads the same behind a colon or
+    quote. Words wholly in capitals are no names. Case does not matter for plain words.
     """
     tokens = _TOKEN.findall(text or "")
     numbers = np.fromiter(map(vocabulary.__getitem__, tokens), dtype=np.int64, count=len(tokens))
@@ -66,10 +85,12 @@ def template(text: str | None, vocabulary: _Vocabulary) -> tuple[list[str], np.n
     before = np.concatenate([[_END], classes[:-1]]) if len(tokens) else classes
     number = (classes & _DIGITS) > 0
     unit = ((classes & _MEASURE) > 0) & ((before & _DIGITS) > 0)
-    name = ((classes & _CAPITAL) > 0) & ((before & _END) == 0) & ~unit
-    hashes = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], hashes)
+    capital = ((classes & _CAPITAL) > 0) & ~unit
     kept = np.flatnonzero((classes & _END) == 0)
-    return tokens, kept, hashes[kept], ~(number | unit | name)[kept]
+    readings = []
+    for name in (capital & ((before & _END) == 0), capital & ((classes & _COMMON) == 0)):
+        readings.append((np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], hashes)[kept], ~(number | unit | name)[kept]))
+    return tokens, kept, readings
 
 
 def _marks(windows: DataFrame) -> np.ndarray:
@@ -91,18 +112,19 @@ def _windows(batches: Iterator[pd.DataFrame], marks: np.ndarray | None) -> Itera
     for batch in batches:
         parts, rows = [], 0
         for key, text in batch.itertuples(index=False):
-            tokens, places, codes, plain = template(text, vocabulary)
+            tokens, places, readings = template(text, vocabulary)
             count = len(places) - WINDOW + 1
             if count < 1:
                 continue
-            hashes = sum(codes[k : k + count] * factors[k] for k in range(WINDOW))
-            words = sum(plain[k : k + count].astype(np.int8) for k in range(WINDOW))
-            at = np.flatnonzero(words >= 2 if marks is None else (words >= 2) & _marked(hashes, marks))
-            slots = np.full(len(at), None, dtype=object)
-            for n in np.flatnonzero(words[at] < WINDOW):
-                slots[n] = "\t".join(tokens[places[k]].lower() for k in range(at[n], at[n] + WINDOW) if not plain[k])
-            parts.append((np.full(len(at), key), at, hashes[at].view(np.int64), slots))
-            rows += len(at)
+            for reading, (codes, plain) in enumerate(readings):
+                hashes = sum((codes[k : k + count] * factors[k] for k in range(WINDOW)), np.uint64(reading) * _APART)
+                words = sum(plain[k : k + count].astype(np.int8) for k in range(WINDOW))
+                at = np.flatnonzero(words >= 2 if marks is None else (words >= 2) & _marked(hashes, marks))
+                slots = np.full(len(at), None, dtype=object)
+                for n in np.flatnonzero(words[at] < WINDOW):
+                    slots[n] = "\t".join(tokens[places[k]].lower() for k in range(at[n], at[n] + WINDOW) if not plain[k])
+                parts.append((np.full(len(at), key), at, hashes[at].view(np.int64), slots, np.full(len(at), reading)))
+                rows += len(at)
             if rows >= _ROWS:
                 yield _table(parts)
                 parts, rows = [], 0
@@ -113,16 +135,16 @@ def _windows(batches: Iterator[pd.DataFrame], marks: np.ndarray | None) -> Itera
 
 
 def _table(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-    return pd.DataFrame(dict(zip(("id", "at", "hash", "slots"), map(np.concatenate, zip(*parts, strict=True)), strict=True)))
+    return pd.DataFrame(dict(zip(("id", "at", "hash", "slots", "reading"), map(np.concatenate, zip(*parts, strict=True)), strict=True)))
 
 
 def template_windows(texts: DataFrame, id_column: str, text_column: str, marks: np.ndarray | None = None) -> DataFrame:
-    """Runs of ``WINDOW`` template tokens: ``id``, ``at``, ``hash`` and ``slots`` (values, tab-separated).
+    """Runs of ``WINDOW`` template tokens: ``id``, ``at``, ``hash``, ``slots`` (values, tab-separated) and ``reading``.
 
     Runs with fewer than two plain words say too little and are left out. So are runs that ``marks`` rules out.
     """
     pairs = texts.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), text_column)
-    return pairs.mapInPandas(partial(_windows, marks=marks), "id long, at int, hash long, slots string")
+    return pairs.mapInPandas(partial(_windows, marks=marks), "id long, at int, hash long, slots string, reading int")
 
 
 def find_benchmark_items(
@@ -138,10 +160,11 @@ def find_benchmark_items(
 
     NULL texts, NULL ids and texts under five words match nothing, on either side. Rows that share an id
     count as one text. Names cannot be told in texts wholly in capitals or small letters, so each item is also
-    looked for in small letters, and the form that is covered best counts.
+    looked for in small letters. Of this form and the readings of ``template``, the one covered best counts.
     """
-    forms = [benchmark, benchmark.withColumn(item_text_column, F.lower(item_text_column))]
-    named, small = (template_windows(b, item_column, item_text_column).withColumn("form", F.lit(i)) for i, b in enumerate(forms))
+    named = template_windows(benchmark, item_column, item_text_column).withColumnRenamed("reading", "form")
+    lowered = benchmark.withColumn(item_text_column, F.lower(item_text_column))
+    small = template_windows(lowered, item_column, item_text_column).where("reading = 0").withColumn("form", F.lit(-1)).drop("reading")
     known = bounded_broadcast(
         named.unionByName(small).select(F.col("id").alias("item"), "form", F.col("at").alias("item_at"), "hash", F.col("slots").alias("item_slots"))
     )
