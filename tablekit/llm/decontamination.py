@@ -77,7 +77,8 @@ def template(text: str | None, vocabulary: _Vocabulary) -> tuple[list[str], np.n
     Numbers, units after a number, and names are replaced. In the first reading, a name is a capitalised word
     that does not start a sentence or line. In the second, it is any capitalised word but the ``STARTERS``,
     so that names are found at the start of sentences too, and a text reads the same behind a colon or
-    quote. Words wholly in capitals are no names. Case does not matter for plain words.
+    quote. Words wholly in capitals are no names. Case does not matter for plain words. The third reading
+    replaces nothing, so that exact copies of texts made mostly of numbers and names are found.
     """
     tokens = _TOKEN.findall(text or "")
     numbers = np.fromiter(map(vocabulary.__getitem__, tokens), dtype=np.int64, count=len(tokens))
@@ -90,7 +91,7 @@ def template(text: str | None, vocabulary: _Vocabulary) -> tuple[list[str], np.n
     readings = []
     for name in (capital & ((before & _END) == 0), capital & ((classes & _COMMON) == 0)):
         readings.append((np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], hashes)[kept], ~(number | unit | name)[kept]))
-    return tokens, kept, readings
+    return tokens, kept, [*readings, (hashes[kept], np.ones(len(kept), dtype=bool))]
 
 
 def _marks(windows: DataFrame) -> np.ndarray:
@@ -141,7 +142,8 @@ def _table(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
 def template_windows(texts: DataFrame, id_column: str, text_column: str, marks: np.ndarray | None = None) -> DataFrame:
     """Runs of ``WINDOW`` template tokens: ``id``, ``at``, ``hash``, ``slots`` (values, tab-separated) and ``reading``.
 
-    Runs with fewer than two plain words say too little and are left out. So are runs that ``marks`` rules out.
+    Runs with fewer than two plain words say too little and are left out; the reading that replaces nothing
+    has them with their values. Runs that ``marks`` rules out are left out too.
     """
     pairs = texts.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), text_column)
     return pairs.mapInPandas(partial(_windows, marks=marks), "id long, at int, hash long, slots string, reading int")
