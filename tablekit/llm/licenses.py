@@ -1,10 +1,11 @@
 """License notices in documents, found by MinHash over overlapping windows and verified exactly.
 
-Texts and license templates are compared as shingles of five words, ignoring case and punctuation.
+Texts and license templates are compared as shingles of four words, ignoring case and punctuation.
 Every stretch of shingles of a template lies wholly in some window of a document that holds it. Windows
 and template stretches that share a minimum under any of the bands' orderings become candidates: with
 one minimum per band, a stretch that fills an eighth of a window is missed by one window with probability
 (7/8)^32, and nearly every stretch lies in two windows, so less than 1 in 5,000 is lost in the worst case.
+Templates no longer than one stretch have too few shingles for that and are looked up by each of them.
 Candidates count only if the document holds the required share of all shingles of the template, in place.
 Everything runs as DataFrame operations.
 """
@@ -14,24 +15,95 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SHINGLE = 5
+SHINGLE = 4
 WINDOW = 8
 STRIDE = 4
 BANDS = 32
 
-#: Wording of license notices, by license.
+#: Licenses whose names are too short to stand alone. The words before them are then part of the notice.
+_SHORT_NAMES = (
+    ("MIT", "MIT"), ("ISC", "ISC"), ("BSD", "BSD"), ("Apache-2.0", "Apache 2.0"), ("MPL-2.0", "MPL 2.0"), ("EPL", "EPL"), ("EPL", "Eclipse Public"),
+    ("GPL", "GPL"), ("GPL", "GNU GPL"), ("GPL-2.0", "GPLv2"), ("GPL-3.0", "GPLv3"), ("LGPL", "LGPL"), ("LGPL", "GNU LGPL"), ("AGPL", "AGPL"), ("AGPL", "GNU AGPL"),
+    ("Unlicense", "Unlicense"),
+)
+_LEADS = ("licensed", "released", "distributed", "available", "published", "provided")
+
+#: Identifiers of the SPDX list, as source files name them, by license.
+_IDENTIFIERS = (
+    ("Apache-2.0", "Apache-2.0"), ("MIT", "MIT"), ("ISC", "ISC"), ("BSD", "BSD"), ("GPL-2.0", "GPL-2.0"), ("GPL-3.0", "GPL-3.0"), ("LGPL", "LGPL"), ("AGPL", "AGPL"),
+    ("MPL-2.0", "MPL-2.0"), ("EPL", "EPL"), ("Unlicense", "Unlicense"), ("CC0-1.0", "CC0-1.0"), ("CC-BY-4.0", "CC-BY-4.0"), ("CC-BY-SA", "CC-BY-SA"),
+    ("BSL-1.0", "BSL-1.0"), ("Zlib", "Zlib"),
+)
+
+#: Wording of license notices and texts, by license. Names stand without the words that lead to them, so that
+#: the required share rests on the name. Long license texts hold their own name; for texts that may stand
+#: without it, there is a passage that only they have. A family such as GPL is found beside its version.
 TEMPLATES: tuple[tuple[str, str], ...] = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "Apache Software License 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("MIT", "Released under the MIT License"),
+    ("Apache-2.0", "shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document"),
+    ("MIT", "The MIT License (MIT)"),
+    ("MIT", "MIT License Copyright (c)"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("ISC", "ISC License Copyright (c)"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice"),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice"),
+    ("BSD", "BSD 2-Clause License"),
+    ("BSD", "BSD 3-Clause License"),
+    ("BSD", "2-Clause BSD License"),
+    ("BSD", "3-Clause BSD License"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("GPL", "GNU General Public License"),
+    ("GPL-2.0", "GNU General Public License, version 2"),
+    ("GPL-2.0", "GNU General Public License v2"),
+    ("GPL-2.0", "version 2 of the GNU General Public License"),
+    ("GPL-2.0", "GNU GPL version 2"),
+    ("GPL-3.0", "GNU General Public License, version 3"),
+    ("GPL-3.0", "GNU General Public License v3"),
+    ("GPL-3.0", "version 3 of the GNU General Public License"),
+    ("GPL-3.0", "GNU GPL version 3"),
+    ("LGPL", "GNU Lesser General Public License"),
+    ("LGPL", "GNU Library General Public License"),
+    ("LGPL", "This license, the Lesser General Public License, applies to some specially designated software packages"),
+    ("AGPL", "GNU Affero General Public License"),
+    ("MPL-2.0", "Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License, Version 2.0"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("EPL", "Eclipse Public License v1.0"),
+    ("EPL", "Eclipse Public License v2.0"),
+    ("EPL", "Eclipse Public License - v 1.0"),
+    ("EPL", "Eclipse Public License - v 2.0"),
+    ("EPL", "Eclipse Public License 2.0"),
+    ("EPL", "Eclipse Public License, Version"),
+    ("EPL", "the accompanying program is provided under the terms of this Eclipse Public License"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC-BY-4.0", "CC BY 4.0"),
+    ("CC-BY", "Creative Commons Attribution 4.0 International"),
+    ("CC-BY", "Creative Commons Attribution License"),
+    ("CC-BY", "Creative Commons Attribution 3.0"),
+    ("CC-BY-SA", "Creative Commons Attribution-ShareAlike"),
+    ("CC-BY-SA", "Creative Commons Attribution-Share Alike"),
+    ("CC-BY-SA", "CC BY-SA 4.0"),
+    ("CC-BY-SA", "CC BY-SA 3.0"),
+    ("CC-BY-SA", "under CC BY-SA"),
+    ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
+    ("CC-BY-NC-SA", "CC BY-NC-SA"),
+    ("CC-BY-NC-SA", "Creative Commons Attribution-NonCommercial-ShareAlike"),
+    ("CC-BY-NC-ND", "CC BY-NC-ND"),
+    ("CC-BY-NC-ND", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
+    ("CC-BY-ND", "CC BY-ND 4.0"),
+    ("CC-BY-ND", "Creative Commons Attribution-NoDerivatives"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("Zlib", "In no event will the authors be held liable for any damages arising from the use of this software"),
+    ("GFDL", "GNU Free Documentation License"),
+    ("Artistic-2.0", "Artistic License 2.0"),
+    *((name, f"SPDX-License-Identifier: {identifier}") for name, identifier in _IDENTIFIERS),
+    *((name, f"{lead} {short} License") for name, short in _SHORT_NAMES for lead in ("under the", "of the", "licensed under")),
+    *((name, f"{lead} under the {short}") for name, short in _SHORT_NAMES if "PL" in short or short == "Unlicense" for lead in _LEADS),
 )
 
 
@@ -52,17 +124,25 @@ def _bands() -> Column:
     return F.explode(F.array(*[F.xxhash64(F.lit("band"), F.lit(b)) for b in range(BANDS)]))
 
 
-def template_bands(spark: SparkSession, templates: tuple[tuple[str, str], ...]) -> DataFrame:
-    """Band minima of all template stretches, with the shingles of the whole template."""
+def _template_shingles(spark: SparkSession, templates: tuple[tuple[str, str], ...]) -> DataFrame:
     rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in templates]
-    listed = spark.range(1).select(F.inline(F.array(*rows)))
-    hashed = _with_shingles(listed, "text").drop("text")
-    placed = hashed.withColumn("part", F.explode(F.expr(f"sequence(0, size(_shingles) - 1, {STRIDE})"))).withColumn("_seed", _bands())
+    return _with_shingles(spark.range(1).select(F.inline(F.array(*rows))), "text").drop("text")
+
+
+def template_bands(hashed: DataFrame) -> DataFrame:
+    """Band minima of all stretches of the longer templates, with the shingles of the whole template."""
+    longer = hashed.where(F.size("_shingles") > STRIDE)
+    placed = longer.withColumn("part", F.explode(F.expr(f"sequence(0, size(_shingles) - 1, {STRIDE})"))).withColumn("_seed", _bands())
     return placed.select(
         F.col("_seed").alias("seed"), _minimum(F.col("part"), STRIDE).alias("minimum"), "license", "part", F.col("_shingles").alias("wanted")
     )
 
 
+def short_templates(hashed: DataFrame) -> DataFrame:
+    """Every shingle of the templates that are no longer than one stretch, with those of the whole template."""
+    return hashed.where(F.size("_shingles") <= STRIDE).select(F.posexplode("_shingles").alias("part", "shingle"), "license", F.col("_shingles").alias("wanted"))
+
+
 def find_licenses(
     docs: DataFrame,
     templates: tuple[tuple[str, str], ...] = TEMPLATES,
@@ -74,17 +154,20 @@ def find_licenses(
 
     ``containment`` is the largest share of a template's shingles found at one place, ``first_word`` the
     first such place (words as compared, from 0). Documents without a notice have no row; those with
-    several licenses have one row each. NULL and short texts match nothing. Templates need five words.
+    several licenses have one row each. NULL and short texts match nothing. Templates need four words.
     Rows that share an id count as one document.
     """
-    known = template_bands(docs.sparkSession, templates)
+    known = _template_shingles(docs.sparkSession, templates)
     hashed = _with_shingles(docs.select(F.col(id_column).alias("id"), text_column), text_column).drop(text_column)
     windows = (
         hashed.withColumn("_at", F.explode(F.expr(f"sequence(0, size(_shingles) - 1, {STRIDE})")))
         .withColumn("_seed", _bands())
     )
     # The templates are a short list in this module or from the caller, not data of the corpus.
-    near = windows.join(F.broadcast(known), (F.col("_seed") == F.col("seed")) & (_minimum(F.col("_at"), WINDOW) == F.col("minimum")))
+    near = windows.join(F.broadcast(template_bands(known)), (F.col("_seed") == F.col("seed")) & (_minimum(F.col("_at"), WINDOW) == F.col("minimum")))
+    exact = hashed.select("*", F.posexplode("_shingles").alias("_at", "shingle")).join(F.broadcast(short_templates(known)), "shingle")
+    columns = ["id", "license", "_shingles", "_at", "part", "wanted"]
+    near = near.select(columns).unionByName(exact.select(columns))
     begin = F.greatest(F.lit(0), F.col("_at") - F.col("part") - WINDOW)
     around = F.slice("_shingles", begin + 1, F.size("wanted") + 3 * WINDOW)
     shared = F.array_intersect("wanted", around)
