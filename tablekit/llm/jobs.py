@@ -31,9 +31,12 @@ URL_RULES = [
 ]
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "replace with a secret of your own") -> DataFrame:
-    """All documents with their personal identifiers replaced, and how many each had (``replaced``)."""
-    return pseudonyms.pseudonymise(read_feed(spark, data_dir, "documents"), key, count_column="replaced")
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with their personal identifiers replaced, and how many each had (``replaced``).
+
+    Without a ``key``, it comes from ``pseudonyms.secret_key``.
+    """
+    return pseudonyms.pseudonymise(read_feed(spark, data_dir, "documents"), key or pseudonyms.secret_key(spark), count_column="replaced")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime
 import re
+import secrets
 from collections.abc import Callable
 from functools import lru_cache
 from hashlib import blake2b
 from math import isqrt
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
@@ -71,7 +72,8 @@ def _bank_account(text: str, key: bytes) -> str | None:
     country, rest = plain[:2], plain[4:]
     if not 15 <= len(plain) <= 34 or 98 - check(country, rest) != int(plain[2:4]):
         return None
-    digits = _digits(rest)
+    if not (digits := _digits(rest)):
+        return None
     rest = _keep_layout(rest, str(permute(int(digits), 10 ** len(digits), key, "iban")).zfill(len(digits)))
     fresh = iter(f"{country}{98 - check(country, rest):02d}{rest}")
     return "".join(c if c == " " else next(fresh) for c in text)
@@ -127,7 +129,7 @@ def _date(text: str, key: bytes) -> str | None:
 
 
 def _mail(text: str, key: bytes) -> str | None:
-    """Letters become letters and digits digits, before and after the @; the last domain label stays."""
+    """Letters become letters and digits digits, before and after the @; capitals and the last domain label stay."""
     name, ending = text.lower().rsplit(".", 1)
     sets = [s for c in name for s in (_LETTERS, _DIGITS) if c in s]
     number, size = 0, 1
@@ -137,7 +139,8 @@ def _mail(text: str, key: bytes) -> str | None:
     for allowed in reversed(sets):
         number, index = divmod(number, len(allowed))
         fresh.append(allowed[index])
-    return "".join(fresh.pop() if c in _LETTERS + _DIGITS else c for c in name) + "." + ending
+    mail = "".join(fresh.pop() if c in _LETTERS + _DIGITS else c for c in name) + "." + ending
+    return "".join(new.upper() if old.isupper() else new for new, old in zip(mail, text, strict=True))
 
 
 Rewrite = Callable[[str, bytes], str | None]
@@ -199,6 +202,11 @@ def pseudonymise_text(text: str, key: bytes) -> tuple[str, int]:
     return text, count
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The secret in the setting ``spark.tablekit.pseudonymKey``, or else a random one for this call."""
+    return spark.conf.get("spark.tablekit.pseudonymKey", None) or secrets.token_hex(32)
+
+
 def pseudonymise(docs: DataFrame, key: str, text_column: str = "text", count_column: str | None = None) -> DataFrame:
     """Replace personal identifiers in ``text_column`` of every row; all other columns stay.
 
