@@ -32,8 +32,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def replace_identifiers(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal identifiers by pseudonyms and bring the text length up to date."""
-    return pseudonyms.pseudonymise(docs, "replace with a secret of your own").withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal identifiers by pseudonyms and bring the text length up to date.
+
+    Set ``spark.tablekit.pseudonymKey`` to a secret to get the same pseudonyms in every run.
+    """
+    return pseudonyms.pseudonymise(docs, pseudonyms.secret_key(spark)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

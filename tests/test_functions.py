@@ -92,14 +92,14 @@ def test_money_mask(spark):
 
 
 def test_pad_or_cut_and_remove(spark):
-    df = one_column(spark, ["Wexit", "abcdefghijkl", "", None], "string")
+    df = one_column(spark, ["Aralen", "abcdefghijkl", "", None], "string")
     rows = df.select(
         pad_or_cut("x", 10, "*", "right").alias("r"),
         pad_or_cut("x", 10, "*", "left").alias("l"),
         remove_chars("x", "Aa").alias("m"),
     ).collect()
     assert [tuple(r) for r in rows] == [
-        ("Wexit*****", "*****Wexit", "exi"),
+        ("Aralen****", "****Aralen", "rlen"),
         ("abcdefghij", "abcdefghij", "bcdefghijkl"),
         (None, None, None),
         (None, None, None),
