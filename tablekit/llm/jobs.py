@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablekit.llm import (
     decontamination,
+    html_text,
     language,
     licenses,
     mixing,
@@ -116,3 +117,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by rules for hosts and paths and by the links between hosts."""
     return url_trust.judge_pages(read_feed(spark, data_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = read_feed(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
