@@ -18,6 +18,7 @@ from tablekit.llm import (
     neighbours,
     pseudonyms,
     quality,
+    ranked_search,
     secret_scan,
     simhash,
     url_trust,
@@ -123,3 +124,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its length."""
     pages = read_feed(spark, data_dir, "pages").select("page_id", "url", "html")
     return html_text.extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def ranked_benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, rare words counting more."""
+    return ranked_search.rank_documents(read_feed(spark, data_dir, "documents"), read_feed(spark, data_dir, "benchmark"), k=50)
