@@ -18,7 +18,7 @@ from tablekit.operators.validate import LoadResult, validated_split
 from tablekit.plans.specs import LOAD_ORDER, SPECS
 from tablekit.plans.sqltext import dmy_date_sql
 from tablekit.sources.feeds import read_feed
-from tablekit.sources.store import exists, is_published, new_run_folder, publish_parquet
+from tablekit.sources.store import is_published, new_run_folder, publish_parquet, published_under
 
 # Parent tables each load needs, by table name.
 PARENTS = {
@@ -375,12 +375,9 @@ def append_orders(
     rej = f"{table_dir}/rejected/batch_id={batch_id}"
     if not is_published(spark, acc):
         blocked = None
-        if exists(spark, f"{table_dir}/accepted"):
-            prior = LoadResult(
-                accepted=spark.read.parquet(f"{table_dir}/accepted").where(F.col("batch_id") != batch_id),
-                rejected=spark.read.parquet(f"{table_dir}/rejected").where(F.col("batch_id") != batch_id),
-            )
-            blocked = blocked_order_keys(prior)
+        if earlier := published_under(spark, f"{table_dir}/accepted"):
+            refused = [path.replace(f"{table_dir}/accepted/", f"{table_dir}/rejected/") for path in earlier]
+            blocked = blocked_order_keys(LoadResult(accepted=spark.read.parquet(*earlier), rejected=spark.read.parquet(*refused)))
         result = validated_split(batch, SPECS["purchase_orders"], parents, existing_keys=blocked, shared_keys=shared_keys)
         if not is_published(spark, rej):
             publish_parquet(result.rejected, rej)

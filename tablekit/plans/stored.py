@@ -1,7 +1,7 @@
 """Jobs that change stored tables: copies, row changes, schema changes and guarded deletes.
 
-Each job stores its inputs in a ``TableSpace`` (a catalog database under the shared work
-folder unless one is passed in), makes its change there, and returns the stored result.
+Each job stores its inputs in a ``TableSpace`` (a fresh one under the shared work folder
+unless one is passed in), makes its change there, and returns the stored result.
 Changes are computed as one lazy plan and written once; a replaced table becomes visible
 only after the new contents committed, so every change is all or nothing.
 """
@@ -17,7 +17,7 @@ from tablekit.operators.changes import delete_rows, insert_rows, update_rows
 from tablekit.operators.schema_ops import drop_column, rename_column, to_fixed_width, too_long
 from tablekit.plans.loads import load_result
 from tablekit.sources.feeds import read_feed
-from tablekit.sources.store import TableSpace
+from tablekit.sources.tables import TableSpace
 
 FK_PREFIX = "tablekit.fk."
 
@@ -90,7 +90,7 @@ def update_employee_names(
     spark: SparkSession,
     data_dir: str,
     old_name: str = "Ogeerun",
-    new_name: str = "Aman",
+    new_name: str = "Velkor",
     emp_no: int = 103,
     name_for_emp_no: str = "RENAMED",
     space: TableSpace | None = None,
@@ -274,7 +274,7 @@ FROM employees
 """
 
 UPDATE_EMPLOYEE_NAMES_SQL = """
-SELECT emp_no, CASE WHEN emp_no = 103 THEN 'RENAMED' WHEN emp_name = 'Ogeerun' THEN 'Aman' ELSE emp_name END AS emp_name,
+SELECT emp_no, CASE WHEN emp_no = 103 THEN 'RENAMED' WHEN emp_name = 'Ogeerun' THEN 'Velkor' ELSE emp_name END AS emp_name,
        emp_sal, emp_comm, dept_no, job_id, phone, hire_date
 FROM employees
 """

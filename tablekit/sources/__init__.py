@@ -1,6 +1,7 @@
 """Reading raw feeds and publishing finished tables."""
 
 from tablekit.sources.feeds import read_feed, table_path
-from tablekit.sources.store import TableSpace, publish_parquet, is_published, work_root
+from tablekit.sources.store import publish_parquet, is_published, work_root
+from tablekit.sources.tables import TableSpace
 
 __all__ = ["read_feed", "table_path", "TableSpace", "publish_parquet", "is_published", "work_root"]

@@ -1,25 +1,20 @@
 """Publishing tables so that readers only ever see complete data.
 
-Two mechanisms are used:
-
-* ``publish_parquet`` writes a DataFrame into a staging folder beside its destination, renames the
-  folder into place when Spark's job commit has finished, and writes a marker file last. Only a
-  folder with the marker counts as complete, also where renaming copies file by file, as on
-  object stores. A restarted job skips complete tables and writes the others again.
-* ``TableSpace`` is a database in Spark's catalog whose files live under one folder. It is
-  used for jobs that change stored tables (copies, row changes, schema changes), so table
-  renames, ``ALTER TABLE`` and table properties are plain Spark SQL.
+``publish_parquet`` writes a DataFrame into a staging folder beside its destination, renames the folder into
+place when Spark's job commit has finished, and writes a marker file last. Only a folder with the marker
+counts as complete, also where renaming copies file by file, as on object stores. A restarted job skips complete
+tables and writes the others again.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _jvm_path(spark: SparkSession, path: str):
+def jvm_path(spark: SparkSession, path: str):
+    """A path and the file system it is in."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -54,13 +49,13 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _jvm_path(spark, path)
+    p, fs = jvm_path(spark, path)
     return bool(fs.exists(p))
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path``."""
-    p, fs = _jvm_path(spark, path)
+    p, fs = jvm_path(spark, path)
     return int(fs.getContentSummary(p).getLength())
 
 
@@ -72,6 +67,13 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{_MARKER}")
 
 
+def published_under(spark: SparkSession, folder: str) -> list[str]:
+    """The completely published tables directly under ``folder``, whatever stopped runs left beside them."""
+    p, fs = jvm_path(spark, folder)
+    paths = [f"{folder.rstrip('/')}/{f.getPath().getName()}" for f in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(path for path in paths if is_published(spark, path))
+
+
 def publish_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` to a staging folder, rename it to ``path``, and mark it as complete.
 
@@ -90,117 +92,12 @@ def publish_parquet(df: DataFrame, path: str, partition_by: list[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
-    src, fs = _jvm_path(spark, staging)
-    dst, _ = _jvm_path(spark, path)
+    src, fs = jvm_path(spark, staging)
+    dst, _ = jvm_path(spark, path)
     fs.mkdirs(dst.getParent())
-    if fs.exists(dst) and not fs.rename(dst, _jvm_path(spark, f"{parent}/_incomplete-{tag}")[0]):
+    if fs.exists(dst) and not fs.rename(dst, jvm_path(spark, f"{parent}/_incomplete-{tag}")[0]):
         raise OSError(f"could not move the incomplete table at {path} aside")
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {staging} as {path}")
-    fs.create(_jvm_path(spark, f"{path}/{_MARKER}")[0]).close()
+    fs.create(jvm_path(spark, f"{path}/{_MARKER}")[0]).close()
     return path
-
-
-_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
-
-
-class TableSpace:
-    """A catalog database whose tables are stored as Parquet under ``root``.
-
-    Replacing a table writes the new contents into a folder of their own first and then points
-    the table to that folder, so a failed change leaves the old table in place.
-    """
-
-    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
-        self.spark = spark
-        self.root = (root or new_run_folder(spark, "tables")).rstrip("/")
-        self.database = database or f"tk_{uuid.uuid4().hex[:12]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
-
-    def qualified(self, name: str) -> str:
-        if not _NAME.match(name):
-            raise ValueError(f"bad table name {name!r}")
-        return f"`{self.database}`.`{name}`"
-
-    def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
-
-    def table(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
-
-    def create(self, name: str, df: DataFrame) -> DataFrame:
-        """Store ``df`` as a new table; refuses an existing name."""
-        df.write.format("parquet").mode("errorifexists").saveAsTable(self.qualified(name))
-        return self.table(name)
-
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Append rows by column name to an existing table."""
-        target = self.table(name)
-        df.select(*target.columns).write.format("parquet").mode("append").saveAsTable(self.qualified(name))
-        return self.table(name)
-
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a table's contents with ``df`` (which may read the table itself).
-
-        With the same columns, one change of the table's location switches from the old contents to
-        the complete new ones; foreign-key rules stay, and so do the old files. New columns need a new
-        table, whose name is swapped with the old one.
-        """
-        tag = uuid.uuid4().hex[:8]
-        if df.dtypes == self.table(name).dtypes:
-            folder = f"{self.root}/{name}__{tag}"
-            df.write.mode("errorifexists").parquet(folder)
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{folder}'")
-            self.spark.catalog.refreshTable(self.qualified(name))
-            return self.table(name)
-        staging, retired = f"{name}__next_{tag}", f"{name}__old_{tag}"
-        df.write.format("parquet").mode("errorifexists").saveAsTable(self.qualified(staging))
-        props = self.properties(name)
-        # Swap names first and drop the old contents last, so the name always has a table.
-        self.rename(name, retired)
-        self.rename(staging, name)
-        if props:
-            self.set_properties(name, props)
-        self.spark.sql(f"DROP TABLE {self.qualified(retired)}")
-        return self.table(name)
-
-    def truncate(self, name: str) -> DataFrame:
-        """Remove all rows and keep the columns and their types."""
-        self.spark.sql(f"TRUNCATE TABLE {self.qualified(name)}")
-        return self.table(name)
-
-    def rename(self, old: str, new: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
-
-    def drop(self, name: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-
-    def add_columns(self, name: str, columns: dict[str, str]) -> DataFrame:
-        """Add nullable columns without rewriting data; existing rows read them as NULL."""
-        present = {c.lower() for c in self.table(name).columns}
-        clash = [c for c in columns if c.lower() in present]
-        if clash:
-            raise ValueError(f"column(s) already exist in {name}: {clash}")
-        spec = ", ".join(f"`{c}` {t}" for c, t in columns.items())
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({spec})")
-        self.spark.catalog.refreshTable(self.qualified(name))
-        return self.table(name)
-
-    def properties(self, name: str) -> dict[str, str]:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
-        return {r["key"]: r["value"] for r in rows if r["key"].startswith("tablekit.")}
-
-    def set_properties(self, name: str, props: dict[str, str]) -> None:
-        if not props:
-            return
-        body = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({body})")
-
-    def unset_properties(self, name: str, keys: list[str]) -> None:
-        if not keys:
-            return
-        body = ", ".join(f"'{k}'" for k in keys)
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} UNSET TBLPROPERTIES ({body})")
-
-    def tables(self) -> list[str]:
-        return [t.name for t in self.spark.catalog.listTables(self.database)]

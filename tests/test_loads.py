@@ -48,47 +48,45 @@ def test_accepted_rows_pass_every_rule(spark, odd_dir):
 
 
 def test_orders_with_two_parents(spark):
-    # Made-up sales rows for the test: one orphan customer, one orphan salesperson,
-    # a bad date, an exact repeat, a later correction and a tie of differing rows.
-    sales = spark.createDataFrame(
-        [(1001, "Ovrana", "Teskil", D("0.12")), (1002, "Mubelo", "Porvik", D("0.13"))],
-        "snum bigint, sname string, city string, comm decimal(5,2)",
-    )
-    buyers = spark.createDataFrame(
-        [(2001, "Quilda", "Teskil", None, 1001), (2002, "Zembri", "Arunda", 200, 1003), (2003, "Yppo", "", 200, None)],
+    # Made-up sales rows for the test: every way in which an order can miss a parent, its key or its date.
+    staff = spark.createDataFrame([(7, "Drel", None, D("0.40")), (8, "Ussa", "Kelm", None)], "snum bigint, sname string, city string, comm decimal(5,2)")
+    customers = spark.createDataFrame(
+        [(70, "Ibbo", None, 45, 8), (71, "Sarn", "", None, None), (72, "Welk", "Kelm", 3, 9)],
         "cnum bigint, cname string, city string, rating bigint, snum bigint",
     )
-    b = validated_split(buyers, BUYERS, {"salespeople": sales})
-    assert sorted(tuple(r) for r in b.accepted.collect()) == [(2001, "Quilda", "Teskil", 10, 1001), (2003, "Yppo", None, 200, None)]
-    assert [r["reasons"] for r in b.rejected.collect()] == [["no_salesperson"]]
+    b = validated_split(customers, BUYERS, {"salespeople": staff})
+    assert sorted(tuple(r) for r in b.accepted.collect()) == [(70, "Ibbo", None, 45, 8), (71, "Sarn", None, 10, None)]
+    assert [(r["cnum"], r["reasons"]) for r in b.rejected.collect()] == [(72, ["no_salesperson"])]
 
-    t1, t2 = T(2024, 1, 1, 9), T(2024, 1, 2, 9)
+    early, late = T(2022, 3, 5, 7), T(2022, 3, 9, 7)
+    good, repeated = (500, D("12.50"), "05-MAR-2022", 70, 7, early), (501, D("3.00"), None, None, None, late)
     orders = spark.createDataFrame(
         [
-            (3001, D("41.07"), "14-08-2021", 2001, 1001, t1),
-            (3001, D("41.07"), "14-08-2021", 2001, 1001, t1),  # exact repeat: loads once
-            (3001, D("99.00"), "14-08-2021", 2001, 1001, t2),  # later correction: refused
-            (3002, D("5.00"), "14-AUG-2021", 2002, 1001, t1),  # customer refused by its own load
-            (3003, D("5.00"), "31-02-2021", None, 1002, t1),  # impossible date
-            (3004, D("7.00"), None, 2003, 1009, t1),  # unknown salesperson
-            (3005, D("1.00"), "01-01-2020", None, None, t1),
-            (3005, D("2.00"), "01-01-2020", None, None, t1),  # tie of differing rows: both refused
-            (None, D("1.00"), "", 2001, 1001, t1),
+            good,
+            (500, D("13.50"), "05-03-2022", 70, 7, late),  # corrected later: the key is taken
+            repeated,
+            repeated,
+            (502, D("8.00"), "01-01-2022", 71, 8, early),
+            (502, D("8.00"), "01-01-2022", 71, 7, early),  # at the same time as another row: neither can be told right
+            (503, None, "01-01-2022", 72, 7, early),  # its customer was refused
+            (504, None, "01-01-2022", 70, 9, early),
+            (505, None, "30-02-2022", 99, 9, early),
+            (None, None, "2022-01-01", None, None, early),
         ],
         "order_no bigint, amount decimal(18,2), odate string, cnum bigint, snum bigint, received_at timestamp_ntz",
     )
-    r = validated_split(orders, PURCHASE_ORDERS, {"salespeople": sales, "buyers": b.accepted})
-    assert [tuple(x) for x in r.accepted.collect()] == [(3001, D("41.07"), datetime.date(2021, 8, 14), 2001, 1001, t1)]
-    reasons = sorted((x["order_no"] or 0, tuple(x["reasons"])) for x in r.rejected.collect())
+    r = validated_split(orders, PURCHASE_ORDERS, {"salespeople": staff, "buyers": b.accepted})
+    assert sorted(tuple(x) for x in r.accepted.collect()) == [(500, D("12.50"), datetime.date(2022, 3, 5), 70, 7, early), repeated]
+    reasons = sorted((x["order_no"] or 0, *x["reasons"]) for x in r.rejected.collect())
     assert reasons == [
-        (0, ("bad_date", "missing_key")),
-        (3001, ("duplicate_key",)),
-        (3001, ("duplicate_key",)),
-        (3002, ("no_customer",)),
-        (3003, ("bad_date",)),
-        (3004, ("no_salesperson",)),
-        (3005, ("duplicate_key",)),
-        (3005, ("duplicate_key",)),
+        (0, "bad_date", "missing_key"),
+        (500, "duplicate_key"),
+        (501, "duplicate_key"),
+        (502, "duplicate_key"),
+        (502, "duplicate_key"),
+        (503, "no_customer"),
+        (504, "no_salesperson"),
+        (505, "bad_date", "no_customer", "no_salesperson"),
     ]
 
 

@@ -7,7 +7,7 @@ from tablekit.operators.changes import delete_rows, insert_rows, update_rows
 from tablekit.operators.schema_ops import add_column, drop_column, profile, rename_column
 from tablekit.plans import stored
 from tablekit.sources.feeds import read_feed
-from tablekit.sources.store import TableSpace
+from tablekit.sources.tables import TableSpace
 
 
 def test_update_sees_old_values_and_keeps_count(spark):
