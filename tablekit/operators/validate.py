@@ -78,6 +78,22 @@ def block_existing_keys(rows: DataFrame, spec: TableSpec, existing_keys: DataFra
     ).drop("_held")
 
 
+def checked_rows(
+    raw: DataFrame,
+    spec: TableSpec,
+    parents: dict[str, DataFrame] | None = None,
+    existing_keys: DataFrame | None = None,
+    shared_keys: SharedKeySets | None = None,
+) -> DataFrame:
+    """Store every row typed, with its input values and the codes of all rules it breaks but the key rule."""
+    rows = conform(raw, spec)
+    if spec.foreign_keys:
+        rows = check_references(rows, spec, parents or {}, shared_keys=shared_keys)
+    if existing_keys is not None:
+        rows = block_existing_keys(rows, spec, existing_keys)
+    return materialize(rows)
+
+
 def validated_split(
     raw: DataFrame,
     spec: TableSpec,
@@ -90,13 +106,7 @@ def validated_split(
     ``parents`` maps parent table names to their accepted rows. ``existing_keys`` holds the
     keys of a table being appended to; batch rows with those keys are refused.
     """
-    rows = conform(raw, spec)
-    if spec.foreign_keys:
-        rows = check_references(rows, spec, parents or {}, shared_keys=shared_keys)
-    if existing_keys is not None:
-        rows = block_existing_keys(rows, spec, existing_keys)
-
-    rows = materialize(rows)
+    rows = checked_rows(raw, spec, parents, existing_keys, shared_keys)
     # Padding hides differences between input values, so padded columns are compared as they came.
     padded = {f"_came_{f.name}": blank_to_null(F.col(f"{INPUT}.{f.name}")) for f in spec.fields if f.pad_to and f.name in raw.columns}
     passing = rows.where(F.size(CODES) == 0).withColumns(padded)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.dates import parse_day_month_year
 from tablekit.operators.checks import length_violations
-from tablekit.plans.loads import LOAD_DEPOSITS_SQL, accepted_rows
+from tablekit.plans.loads import LOAD_DEPOSITS_SQL, LOAD_LOANS_SQL, accepted_rows
 from tablekit.plans.sqltext import dmy_date_sql
 from tablekit.sources.feeds import read_feed
 
@@ -155,3 +155,29 @@ FROM (SELECT bname, date_diff('day', {dmy_date_sql('a_date')}, CAST(entered_at A
 WHERE delay_days >= 30
 GROUP BY 1
 """
+
+
+def branch_loan_exposure(spark: SparkSession, data_dir: str, loaded_dir: str | None = None) -> DataFrame:
+    """Accepted loans against accepted deposits per branch, branch names compared trimmed and lower-cased.
+
+    ``loan_to_deposit`` above 1 means that a branch lends more than it holds; it is NULL where deposits sum to 0."""
+    sides = []
+    for table, kind in (("loans", "loan"), ("deposits", "deposit")):
+        rows = accepted_rows(spark, data_dir, table, loaded_dir)
+        totals = rows.groupBy(F.lower(F.trim("bname")).alias("branch")).agg(
+            F.count("*").alias(f"{kind}_count"), F.sum("amount").cast("decimal(20,2)").alias(f"{kind}_total")
+        )
+        sides.append(totals)
+    both = sides[0].join(sides[1], "branch", "full").na.fill(0)
+    ratio = F.when(F.col("deposit_total") != 0, F.col("loan_total").cast("double") / F.col("deposit_total").cast("double"))
+    return both.select("branch", "loan_count", "deposit_count", "loan_total", "deposit_total", ratio.alias("loan_to_deposit"))
+
+
+BRANCH_LOAN_EXPOSURE_SQL = f"""
+WITH l AS (SELECT lower(trim(bname, ' ')) AS branch, count(*) AS n, sum(amount) AS total FROM ({LOAD_LOANS_SQL}) GROUP BY 1),
+d AS (SELECT lower(trim(bname, ' ')) AS branch, count(*) AS n, sum(amount) AS total FROM ({LOAD_DEPOSITS_SQL}) GROUP BY 1)
+SELECT branch, coalesce(l.n, 0) AS loan_count, coalesce(d.n, 0) AS deposit_count,
+       CAST(coalesce(l.total, 0) AS DECIMAL(20,2)) AS loan_total, CAST(coalesce(d.total, 0) AS DECIMAL(20,2)) AS deposit_total,
+       coalesce(l.total, 0)::DOUBLE / nullif(coalesce(d.total, 0)::DOUBLE, 0) AS loan_to_deposit
+FROM l FULL JOIN d USING (branch)
+"""

@@ -291,7 +291,7 @@ BUYERS_ACCEPTED_SQL = f"""
 
 LOAD_BUYERS_SQL = BUYERS_ACCEPTED_SQL
 
-PURCHASE_ORDERS_ACCEPTED_SQL = f"""
+_CHECKED_ORDERS = f"""
   WITH po_sp AS ({SALESPEOPLE_ACCEPTED_SQL}
   ), po_by AS ({BUYERS_ACCEPTED_SQL}
   ), po_t AS (
@@ -301,7 +301,12 @@ PURCHASE_ORDERS_ACCEPTED_SQL = f"""
     WHERE order_no IS NOT NULL AND (odate IS NULL OR pdate IS NOT NULL)
       AND (cnum IS NULL OR cnum IN (SELECT cnum FROM po_by))
       AND (snum IS NULL OR snum IN (SELECT snum FROM po_sp))
-  ), po_first AS (
+  )"""
+
+# Orders that keep every rule but that of the key.
+PASSING_ORDERS_SQL = f"{_CHECKED_ORDERS} SELECT * FROM po_ok"
+
+PURCHASE_ORDERS_ACCEPTED_SQL = f"""{_CHECKED_ORDERS}, po_first AS (
     SELECT order_no, min(received_at) AS t0 FROM po_ok GROUP BY order_no
   ), po_cand AS (
     SELECT po_ok.* FROM po_ok JOIN po_first ON po_ok.order_no = po_first.order_no AND po_ok.received_at = po_first.t0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.dates import month_start, parse_day_month_year
@@ -315,3 +315,51 @@ WITH b AS (
 SELECT coalesce(b.snum, o.snum) AS snum, coalesce(b.n, 0) AS buyer_rows, coalesce(o.n, 0) AS order_rows
 FROM b FULL JOIN o ON b.snum = o.snum
 """
+
+
+def salesperson_commission_due(spark: SparkSession, data_dir: str, loaded_dir: str | None = None) -> DataFrame:
+    """Commission due per accepted salesperson on the orders that name them, exact to four decimals.
+
+    A rate above 1 is applied as it stands and flagged, since it is likely a percentage."""
+    sp, _, po = _accepted(spark, data_dir, loaded_dir)
+    per = po.where(F.col("snum").isNotNull()).groupBy("snum").agg(F.sum("amount").cast("decimal(28,2)").alias("total_amount"))
+    return sp.join(per, "snum").select(
+        "snum", "sname", "comm", "total_amount",
+        (F.col("total_amount") * F.col("comm")).cast("decimal(34,4)").alias("commission_due"),
+        F.coalesce(F.col("comm") > 1, F.lit(False)).alias("rate_above_one"),
+    )
+
+
+SALESPERSON_COMMISSION_DUE_SQL = f"""
+WITH sp AS ({SALESPEOPLE_ACCEPTED_SQL}), po AS ({PURCHASE_ORDERS_ACCEPTED_SQL}),
+per AS (SELECT snum, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount FROM po WHERE snum IS NOT NULL GROUP BY snum)
+SELECT snum, sname, comm, total_amount, CAST(total_amount * comm AS DECIMAL(34,4)) AS commission_due, coalesce(comm > 1, false) AS rate_above_one
+FROM sp JOIN per USING (snum)
+"""
+
+
+def customer_order_cohorts(spark: SparkSession, data_dir: str, loaded_dir: str | None = None) -> DataFrame:
+    """Customers by the month of their first order, and how many of them order again in each later month.
+
+    Orders are reduced to one row per customer and month first, so a customer's own rows are no more than the
+    months on record, however much they order."""
+    _, _, po = _accepted(spark, data_dir, loaded_dir)
+    active = po.where(F.col("cnum").isNotNull() & F.col("odate").isNotNull()).select("cnum", month_start("odate").alias("month")).distinct()
+    first = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("cnum")))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = first.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(F.count("*").alias("active_customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_customers", (F.col("active_customers") / F.col("cohort_size")).alias("retention")
+    )
+
+
+CUSTOMER_ORDER_COHORTS_SQL = f"""
+WITH po AS ({PURCHASE_ORDERS_ACCEPTED_SQL}),
+active AS (SELECT DISTINCT cnum, CAST(date_trunc('month', odate) AS DATE) AS m FROM po WHERE cnum IS NOT NULL AND odate IS NOT NULL),
+first AS (SELECT cnum, min(m) AS cohort_month FROM active GROUP BY cnum),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM first GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_since, any_value(cohort_size) AS cohort_size,
+       count(*) AS active_customers, count(*) / any_value(cohort_size)::DOUBLE AS retention
+FROM active JOIN first USING (cnum) JOIN sizes USING (cohort_month) GROUP BY 1, 2
+"""

@@ -8,10 +8,10 @@ import inspect
 
 import pytest
 
-from tablekit.plans import bank, catalog, companies, hr, loads, names, sales, sorting, stored
+from tablekit.plans import bank, baskets, catalog, companies, hr, loads, names, order_history, sales, sorting, staff, stored
 from tests.conftest import assert_same_rows
 
-MODULES = (bank, catalog, companies, hr, loads, names, sales, sorting, stored)
+MODULES = (bank, baskets, catalog, companies, hr, loads, names, order_history, sales, sorting, staff, stored)
 
 
 def paired_jobs():
