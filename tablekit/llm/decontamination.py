@@ -24,8 +24,9 @@ WINDOW = 5
 _TOKEN = re.compile(r"\d[\d.,:/]*\d|\w+|[.!?\n]")
 _NUMBER, _UNIT, _NAME = (np.uint64(xxhash.xxh64_intdigest(kind)) for kind in ("<number>", "<unit>", "<name>"))
 _END, _DIGITS, _MEASURE, _CAPITAL, _COMMON = 1, 2, 4, 8, 16
-_APART = np.uint64(0xD6E8FEB86659FD93)  # keeps the hashes of different readings apart
 _ROWS = 1 << 18
+_ENDS = frozenset(".!?\n")
+_NO_WINDOWS = pd.DataFrame({"id": [0], "at": [0], "hash": [0], "slots": [""], "form": [0]}).head(0)
 _MARKS = 1 << 23  # bits in the table of benchmark hashes, which is 1 MB whatever the benchmark's size
 
 #: Units of measure that may follow a number, in lower case.
@@ -48,40 +49,41 @@ STARTERS = frozenset(
 )
 
 
-class _Vocabulary(dict):
+class _Vocabulary:
     """Gives every token a number, under which its hash and its classes are kept as arrays."""
 
     def __init__(self) -> None:
-        super().__init__()
-        self.hashes, self.classes = np.empty(_ROWS, dtype=np.uint64), np.empty(_ROWS, dtype=np.uint8)
-
-    def __missing__(self, token: str) -> int:
-        number, lower = len(self), token.lower()
-        if number == len(self.hashes):
-            self.hashes, self.classes = np.resize(self.hashes, 2 * number), np.resize(self.classes, 2 * number)
-        self.hashes[number] = xxhash.xxh64_intdigest(lower)
-        self.classes[number] = (
-            _END * (token in ".!?\n")
+        self.numbers: dict[str, int] = {}
+        self.hashes, self.classes = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.uint8)
+
+    def learn(self, tokens: list[str]) -> np.ndarray:
+        """The numbers of the tokens; new ones get the next numbers."""
+        fresh = [t for t in set(tokens) if t not in self.numbers]
+        self.numbers.update(zip(fresh, range(len(self.numbers), len(self.numbers) + len(fresh)), strict=True))
+        lowered = [t.lower() for t in fresh]
+        hashes = np.array([xxhash.xxh64_intdigest(t) for t in lowered], dtype=np.uint64)
+        classes = [
+            _END * (token in _ENDS)
             | _DIGITS * token[0].isdecimal()
             | _MEASURE * (lower in UNITS)
             | _CAPITAL * (lower != token and not token.isupper())
             | _COMMON * (lower in STARTERS)
-        )
-        self[token] = number
-        return number
+            for token, lower in zip(fresh, lowered, strict=True)
+        ]
+        self.hashes = np.concatenate([self.hashes, hashes])
+        self.classes = np.concatenate([self.classes, np.array(classes, dtype=np.uint8)])
+        return np.fromiter(map(self.numbers.__getitem__, tokens), dtype=np.int64, count=len(tokens))
 
 
-def template(text: str | None, vocabulary: _Vocabulary) -> tuple[list[str], np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Tokens of a text, the places of its words, and its readings: hashes of a template, and which words are plain.
+def template(tokens: list[str], vocabulary: _Vocabulary) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """The places of the words among the tokens, their hashes, and two readings: hashes of a template, and what it replaced.
 
     Numbers, units after a number, and names are replaced. In the first reading, a name is a capitalised word
     that does not start a sentence or line. In the second, it is any capitalised word but the ``STARTERS``,
     so that names are found at the start of sentences too, and a text reads the same behind a colon or
-    quote. Words wholly in capitals are no names. Case does not matter for plain words. The third reading
-    replaces nothing, so that exact copies of texts made mostly of numbers and names are found.
+    quote. Words wholly in capitals are no names. Case does not matter for plain words.
     """
-    tokens = _TOKEN.findall(text or "")
-    numbers = np.fromiter(map(vocabulary.__getitem__, tokens), dtype=np.int64, count=len(tokens))
+    numbers = vocabulary.learn(tokens)
     hashes, classes = vocabulary.hashes[numbers], vocabulary.classes[numbers]
     before = np.concatenate([[_END], classes[:-1]]) if len(tokens) else classes
     number = (classes & _DIGITS) > 0
@@ -90,8 +92,10 @@ def template(text: str | None, vocabulary: _Vocabulary) -> tuple[list[str], np.n
     kept = np.flatnonzero((classes & _END) == 0)
     readings = []
     for name in (capital & ((before & _END) == 0), capital & ((classes & _COMMON) == 0)):
-        readings.append((np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], hashes)[kept], ~(number | unit | name)[kept]))
-    return tokens, kept, [*readings, (hashes[kept], np.ones(len(kept), dtype=bool))]
+        codes = hashes.copy()
+        codes[name], codes[unit], codes[number] = _NAME, _UNIT, _NUMBER
+        readings.append((codes[kept], (number | unit | name)[kept]))
+    return kept, hashes[kept], readings
 
 
 def _marks(windows: DataFrame) -> np.ndarray:
@@ -107,46 +111,67 @@ def _marked(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
     return (marks[(hashes & np.uint64(_MARKS - 1)) >> np.uint64(6)] >> (hashes & np.uint64(63))) & np.uint64(1) > 0
 
 
+def _runs(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """A hash of every run of ``WINDOW`` values."""
+    count = len(values) - WINDOW + 1
+    hashes = values[:count] * factors[0]
+    for k in range(1, WINDOW):
+        hashes += values[k : k + count] * factors[k]
+    return hashes
+
+
+def _windows_of(keys: list[int], tokens: list[str], ends: list[int], vocabulary: _Vocabulary, marks: np.ndarray | None) -> pd.DataFrame:
+    """Windows of several texts, whose tokens follow one another and end at ``ends``.
+
+    Without ``marks``, every form has all its windows. With them, every run of words is looked up once as it
+    stands, and in the readings only where they replace something, or something else than the one before.
+    """
+    places, plain, readings = template(tokens, vocabulary)
+    if len(places) < WINDOW:
+        return _NO_WINDOWS
+    owner = np.searchsorted(ends, places, side="right")
+    first = np.searchsorted(owner, np.arange(len(ends)))
+    inside = owner[: 1 - WINDOW] == owner[WINDOW - 1 :]
+    factors = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(WINDOW)], dtype=np.uint64)
+    found, seen = [], None
+    for form, (codes, replaced) in enumerate([(plain, np.zeros(len(plain), dtype=bool)), *readings]):
+        hashes = _runs(codes, factors)
+        at = np.flatnonzero(inside if marks is None or seen is None else inside & (hashes != seen))
+        at = at if marks is None else at[_marked(hashes[at], marks)]
+        amount = sum(replaced[at + k].astype(np.uint8) for k in range(WINDOW))
+        at = at[amount <= WINDOW - 2]
+        slots = ["\t".join(tokens[places[k]].lower() for k in range(n, n + WINDOW) if replaced[k]) for n in at]
+        found.append((at, hashes[at], np.array(slots, dtype=object), np.full(len(at), form)))
+        seen = hashes
+    at, hashes, slots, forms = (np.concatenate(parts) for parts in zip(*found, strict=True))
+    return pd.DataFrame({"id": np.array(keys)[owner[at]], "at": at - first[owner[at]], "hash": hashes.view(np.int64), "slots": slots, "form": forms})
+
+
 def _windows(batches: Iterator[pd.DataFrame], marks: np.ndarray | None) -> Iterator[pd.DataFrame]:
     vocabulary = _Vocabulary()
-    factors = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(WINDOW)], dtype=np.uint64)
     for batch in batches:
-        parts, rows = [], 0
-        for key, text in batch.itertuples(index=False):
-            tokens, places, readings = template(text, vocabulary)
-            count = len(places) - WINDOW + 1
-            if count < 1:
-                continue
-            for reading, (codes, plain) in enumerate(readings):
-                hashes = sum((codes[k : k + count] * factors[k] for k in range(WINDOW)), np.uint64(reading) * _APART)
-                words = sum(plain[k : k + count].astype(np.int8) for k in range(WINDOW))
-                at = np.flatnonzero(words >= 2 if marks is None else (words >= 2) & _marked(hashes, marks))
-                slots = np.full(len(at), None, dtype=object)
-                for n in np.flatnonzero(words[at] < WINDOW):
-                    slots[n] = "\t".join(tokens[places[k]].lower() for k in range(at[n], at[n] + WINDOW) if not plain[k])
-                parts.append((np.full(len(at), key), at, hashes[at].view(np.int64), slots, np.full(len(at), reading)))
-                rows += len(at)
-            if rows >= _ROWS:
-                yield _table(parts)
-                parts, rows = [], 0
-            if len(vocabulary) > _ROWS:
-                vocabulary = _Vocabulary()
-        if parts:
-            yield _table(parts)
-
-
-def _table(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-    return pd.DataFrame(dict(zip(("id", "at", "hash", "slots", "reading"), map(np.concatenate, zip(*parts, strict=True)), strict=True)))
+        keys, tokens, ends = [], [], []
+        for last, (key, text) in enumerate(batch.itertuples(index=False), 1 - len(batch)):
+            keys.append(key)
+            tokens += _TOKEN.findall(text or "")
+            tokens.append("\n")  # the next text starts a line
+            ends.append(len(tokens))
+            if len(tokens) >= _ROWS or not last:
+                yield _windows_of(keys, tokens, ends, vocabulary, marks)
+                keys, tokens, ends = [], [], []
+                if len(vocabulary.numbers) > 4 * _ROWS:
+                    vocabulary = _Vocabulary()
 
 
 def template_windows(texts: DataFrame, id_column: str, text_column: str, marks: np.ndarray | None = None) -> DataFrame:
-    """Runs of ``WINDOW`` template tokens: ``id``, ``at``, ``hash``, ``slots`` (values, tab-separated) and ``reading``.
+    """Runs of ``WINDOW`` words: ``id``, ``at``, ``hash``, ``slots`` (replaced values, tab-separated) and ``form``.
 
-    Runs with fewer than two plain words say too little and are left out; the reading that replaces nothing
-    has them with their values. Runs that ``marks`` rules out are left out too.
+    In form 0 words stand as they are, so that exact copies of texts made mostly of numbers and names are
+    found; forms 1 and 2 are the readings of ``template``, without runs of fewer than two plain words, which say too
+    little. With ``marks``, runs that these rule out are left out, and equal runs come once, in any form.
     """
     pairs = texts.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), text_column)
-    return pairs.mapInPandas(partial(_windows, marks=marks), "id long, at int, hash long, slots string, reading int")
+    return pairs.mapInPandas(partial(_windows, marks=marks), "id long, at int, hash long, slots string, form int")
 
 
 def find_benchmark_items(
@@ -162,11 +187,11 @@ def find_benchmark_items(
 
     NULL texts, NULL ids and texts under five words match nothing, on either side. Rows that share an id
     count as one text. Names cannot be told in texts wholly in capitals or small letters, so each item is also
-    looked for in small letters. Of this form and the readings of ``template``, the one covered best counts.
+    looked for in small letters. Of this and the other forms of an item, the one covered best counts.
     """
-    named = template_windows(benchmark, item_column, item_text_column).withColumnRenamed("reading", "form")
+    named = template_windows(benchmark, item_column, item_text_column)
     lowered = benchmark.withColumn(item_text_column, F.lower(item_text_column))
-    small = template_windows(lowered, item_column, item_text_column).where("reading = 0").withColumn("form", F.lit(-1)).drop("reading")
+    small = template_windows(lowered, item_column, item_text_column).where("form = 1").withColumn("form", F.lit(-1))
     known = bounded_broadcast(
         named.unionByName(small).select(F.col("id").alias("item"), "form", F.col("at").alias("item_at"), "hash", F.col("slots").alias("item_slots"))
     )
@@ -174,6 +199,7 @@ def find_benchmark_items(
     split = lambda slots: F.split(F.coalesce(slots, F.lit("")), "\t")
     aligned = (
         template_windows(docs, id_column, text_column, _marks(known))
+        .drop("form")
         .join(known, "hash")
         .groupBy("id", "item", "form", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
