@@ -1,119 +1,23 @@
 """A constrained load kept current from an arriving stream of raw rows.
 
-Rows arrive as Parquet files in arrival order. Each micro-batch is typed and checked by the
-same row rules and foreign keys as the batch load (parents are static tables). The key rule
-is kept by a stateful operator keyed on the table key: the first arrival of a key decides
-it for good, so a later row with a used key is refused however late it comes, and a row
-refused when it arrived is never accepted later. Inside one micro-batch the rows of a key
-are resolved exactly as in the batch load (earliest arrival wins, identical copies load
-once, differing rows that tie are all refused). The state keeps one flag per decided key
-and never expires, because a repeat may arrive at any time.
+Rows arrive as Parquet files in arrival order. Each micro-batch is appended under the rules of the batch load. The
+first arrival of a key decides it for good, so a later row with a used key is refused however late it comes, and a row
+refused when it arrived is never accepted later. Within a micro-batch the rows of a key are resolved as in the batch
+load: the earliest wins, identical copies load once, differing rows that tie are all refused.
 
-Each micro-batch is written to its own ``batch_id`` partition of the accepted table and of
-the quarantine, replacing that partition if the batch is replayed after a failure, so a
-restart from the checkpoint neither loses nor repeats rows.
+The decided keys are those of the stored table and its quarantine. Every batch looks only into those stored batches
+whose range of keys it touches, so keys that rise with time keep the lookup small however long a stream runs.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
-
-from tablekit.operators.rules import CODES, INPUT, TableSpec, conform
-from tablekit.operators.validate import DUPLICATE_KEY, check_references
-
-STATUS = "_status"
-RAW_PREFIX = "raw__"
-# Per-key state lives in RocksDB, which keeps large state on local disk with changelog checkpoints.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class FirstArrivalWins(StatefulProcessor):
-    """Decides, per key, which rows of a micro-batch are accepted.
-
-    The state holds one flag per decided key. A key already decided refuses every new row; for
-    a new key the earliest rows of the batch decide it (one accepted when they are identical,
-    none when they differ) and the flag is set either way.
-    """
-
-    def __init__(self, values: list[str], arrival: str | None, columns: list[str]):
-        self.values = values
-        self.arrival = arrival
-        self.columns = columns
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.decided = handle.getValueState("decided", StructType([StructField("decided", BooleanType(), False)]))
-        self.out_row = Row(*self.columns)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        rows = list(rows)
-        status = ["rejected"] * len(rows)
-        if not self.decided.exists():
-            first = list(range(len(rows)))
-            if self.arrival is not None and len(rows) > 1:
-                t0 = min(r[self.arrival] for r in rows)
-                first = [i for i in first if rows[i][self.arrival] == t0]
-            head = tuple(rows[first[0]][c] for c in self.values)
-            if all(tuple(rows[j][c] for c in self.values) == head for j in first[1:]):
-                status[first[0]] = "accepted"
-            self.decided.update((True,))
-        # Input rows carry the output columns in order, with the reasons last.
-        for row, st in zip(rows, status):
-            yield self.out_row(*row[:-1], [] if st == "accepted" else [DUPLICATE_KEY], st)
-
-    def close(self) -> None:
-        pass
-
-
-def keyed_stream(stream: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Apply the table's rules to a stream of raw rows; every row comes out once with a status."""
-    rows = conform(stream, spec, with_row_id=False)
-    if spec.foreign_keys:
-        rows = check_references(rows, spec, parents or {})
-    raw_cols = [f.name for f in stream.schema.fields]
-    flat = rows.select(
-        *spec.columns, *[F.col(f"{INPUT}.{c}").alias(RAW_PREFIX + c) for c in raw_cols], F.col(CODES).alias("reasons")
-    )
-    out_schema = StructType(
-        [*spec.schema.fields]
-        + [StructField(RAW_PREFIX + f.name, f.dataType, True) for f in stream.schema.fields]
-        + [StructField("reasons", ArrayType(StringType()), True), StructField(STATUS, StringType(), False)]
-    )
-    # Rows that break a row rule need no state: they bypass the per-key step.
-    broken = flat.where(F.size("reasons") > 0).select(
-        *[c for c in flat.columns if c != "reasons"], F.array_sort("reasons").alias("reasons"), F.lit("rejected").alias(STATUS)
-    )
-    # Ship this module's code with the processor, so executors need not have the package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    processor = FirstArrivalWins(
-        [c for c in spec.columns if c not in spec.key], spec.arrival, [f.name for f in out_schema.fields]
-    )
-    decided = (
-        flat.where(F.size("reasons") == 0)
-        .groupBy(*spec.key)
-        .transformWithState(processor, out_schema, "Append", "None")
-    )
-    return decided.unionByName(broken)
-
-
-def _write_batch(out_dir: str, spec: TableSpec, raw_cols: list[str]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        accepted = batch.where(F.col(STATUS) == "accepted").select(*spec.columns)
-        rejected = batch.where(F.col(STATUS) == "rejected").select(
-            *[F.col(RAW_PREFIX + c).alias(c) for c in raw_cols], "reasons"
-        )
-        for name, df in (("accepted", accepted), ("rejected", rejected)):
-            df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
-        batch.unpersist()
-
-    return write
+from tablekit.operators.checked import append_checked, create_checked
+from tablekit.operators.joins import SharedKeySets
+from tablekit.operators.rules import TableSpec
+from tablekit.sources.tables import TableSpace
 
 
 def run_keyed_stream(
@@ -124,26 +28,27 @@ def run_keyed_stream(
     out_dir: str,
     checkpoint_dir: str,
     parents: dict[str, DataFrame] | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Process every file that has arrived under ``source_dir`` and return the accepted table.
 
-    Files are taken oldest first, ``files_per_batch`` per micro-batch, which also bounds the
-    rows one key can bring into a batch. Restarting with the same ``checkpoint_dir`` resumes
-    after the last committed batch. The session's state store provider is set to RocksDB,
-    which the row-based stateful processor requires.
+    Table and quarantine are stored in a ``TableSpace`` under ``out_dir``. Files are taken oldest first, all new ones
+    in one micro-batch or ``files_per_batch`` at a time; rows of equal arrival time must come in one micro-batch. A
+    batch and its number are stored in one step, so a restart with the same ``checkpoint_dir`` neither loses nor
+    repeats rows.
     """
-    out_dir = out_dir.rstrip("/")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    stream = (
-        spark.readStream.schema(source_schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    )
-    decided = keyed_stream(stream, spec, parents)
-    query = (
-        decided.writeStream.foreachBatch(_write_batch(out_dir, spec, [f.name for f in source_schema.fields]))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/accepted").drop("batch_id")
+    tables = TableSpace(spark, out_dir)
+    if not tables.exists(spec.name):
+        create_checked(tables, spec, source_schema)
+    number, shared = f"tablekit.batch.{checkpoint_dir}", SharedKeySets()
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > int(tables.properties(spec.name).get(number, -1)):
+            append_checked(tables, spec, batch, parents, properties={number: str(batch_id)}, shared_keys=shared)
+
+    reader = spark.readStream.schema(source_schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    writer = reader.parquet(source_dir).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return tables.table(spec.name)
