@@ -6,7 +6,7 @@ of them wherever a job stops.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from tablekit.operators.validate import DUPLICATE_KEY, REASONS, validated_split
 from tablekit.sources.tables import RANGE_COLUMN, TableSpace
 
 
+_ORIGINAL = "_original"
+
+
 def rejected_name(spec: TableSpec) -> str:
     return f"{spec.name}_rejected"
 
@@ -61,11 +64,13 @@ def append_checked(
     parents: dict[str, DataFrame] | None = None,
     properties: Mapping[str, str] | None = None,
     shared_keys: SharedKeySets | None = None,
+    also: Callable[[DataFrame, int], dict[str, dict[str, DataFrame]]] | None = None,
 ) -> None:
     """Append the rows of a batch that keep the rules and whose key is not decided; the others go to the quarantine.
 
     Omitted columns take their default, else NULL. A batch that lacks a required column or has an unknown one is
-    refused as a whole, and nothing changes. ``properties`` of the table are set in the same step.
+    refused as a whole, and nothing changes. ``properties`` of the table are set in the same step. ``also`` gets the
+    accepted rows and the version they are added to, and returns further tables to ``replace`` or ``append`` to.
     """
     if unknown := [c for c in batch.columns if c not in spec.columns]:
         raise ValueError(f"{spec.name}: batch has unknown columns {unknown}")
@@ -73,20 +78,35 @@ def append_checked(
         raise ValueError(f"{spec.name}: batch lacks key columns {missing}")
     since = tables.version()
     result = validated_split(batch, spec, parents, decided_keys(tables, spec, batch, since), shared_keys)
-    tables.change(append={spec.name: result.accepted, rejected_name(spec): result.rejected}, since=since, properties={spec.name: properties or {}})
+    more = also(result.accepted, since) if also else {}
+    appended = {spec.name: result.accepted, rejected_name(spec): result.rejected, **more.get("append", {})}
+    tables.change(more.get("replace"), appended, since, {spec.name: properties or {}})
 
 
-def retry_rejected(tables: TableSpace, spec: TableSpec, parents: dict[str, DataFrame] | None = None, marks: Mapping[str, Column] | None = None) -> int:
+def retry_rejected(
+    tables: TableSpace,
+    spec: TableSpec,
+    parents: dict[str, DataFrame] | None = None,
+    marks: Mapping[str, Column] | None = None,
+    repair: Callable[[DataFrame], DataFrame] | None = None,
+) -> int:
     """Try the quarantined rows once more, with the parents as they are now; returns how many were accepted.
 
     Accepted rows move from the quarantine to the table; the rest stay, with their present reasons. Rows
     already in the table stay as they are, and decided keys stay decided. When no row is accepted, nothing changes.
+    ``repair`` changes the values that are tried. The original values of rows accepted that way go to table
+    ``<name>_repairs``, and those of the others stay in the quarantine.
     """
     since = tables.version()
     waiting = tables.table(rejected_name(spec), since).drop(REASONS)
-    result = validated_split(waiting, spec, parents, decided_keys(tables, spec, waiting, since))
+    tried = repair(waiting.withColumn(_ORIGINAL, F.struct(*waiting.columns))) if repair else waiting
+    result = validated_split(tried, spec, parents, decided_keys(tables, spec, tried, since))
     count = result.accepted.count()
     if count:
-        accepted = result.accepted.withColumns(dict(marks or {}))
-        tables.change(append={spec.name: accepted}, replace={rejected_name(spec): result.rejected}, since=since)
+        replace, append = {rejected_name(spec): result.rejected}, {spec.name: result.accepted.withColumns(dict(marks or {}))}
+        if repair:
+            replace = {rejected_name(spec): result.rejected.select(f"{_ORIGINAL}.*", REASONS)}
+            repairs, name = result.accepted_input.select(f"{_ORIGINAL}.*"), f"{spec.name}_repairs"
+            (append if tables.exists(name) else replace)[name] = repairs
+        tables.change(replace, append, since)
     return count

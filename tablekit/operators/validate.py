@@ -32,10 +32,11 @@ DUPLICATE_KEY = "duplicate_key"
 
 @dataclass
 class LoadResult:
-    """Accepted rows in the table's types, and rejected input rows with their reasons."""
+    """Accepted rows in the table's types, rejected input rows with their reasons, and the input of accepted rows."""
 
     accepted: DataFrame
     rejected: DataFrame
+    accepted_input: DataFrame | None = None
 
 
 def check_references(
@@ -111,8 +112,8 @@ def validated_split(
     padded = {f"_came_{f.name}": blank_to_null(F.col(f"{INPUT}.{f.name}")) for f in spec.fields if f.pad_to and f.name in raw.columns}
     passing = rows.where(F.size(CODES) == 0).withColumns(padded)
     marked = mark_key_winners(passing, list(spec.key), [*spec.columns, *padded], spec.arrival, ROW_ID)
-    accepted = marked.where(F.col(WINS)).select(*spec.columns)
+    winners = marked.where(F.col(WINS))
 
     broken = rows.where(F.size(CODES) > 0).select(f"{INPUT}.*", F.array_sort(CODES).alias(REASONS))
     losers = marked.where(~F.col(WINS)).select(f"{INPUT}.*", F.array(F.lit(DUPLICATE_KEY)).alias(REASONS))
-    return LoadResult(accepted=accepted, rejected=broken.unionByName(losers))
+    return LoadResult(winners.select(*spec.columns), broken.unionByName(losers), winners.select(f"{INPUT}.*"))
