@@ -16,10 +16,10 @@ from math import ceil, log2, sqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablekit.operators.joins import materialize
+from tablekit.operators.joins import bounded_broadcast, materialize
 
 _SPACE = r"[ \t-\r]"
-_STEP = 99_999_989  # a prime, so steps of this length visit every block of a source once
+_STEPS = (99_999_989, 99_999_971)  # primes; steps of a length that does not divide a number of blocks visit each once
 
 
 def word_count(text: Column) -> Column:
@@ -155,7 +155,7 @@ def mix_sources(
         .join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("in")))
         .drop("of", "in")
     )
-    told = plan.select(F.col("source").alias("of"), "number", "source_size", "taken")
+    told = plan.select(F.col("source").alias("of"), "number", "source_size", "taken", "blocks")
     lined = lined.join(told, F.col("source").eqNullSafe(F.col("of"))).withColumn("pass", F.explode(F.array(F.lit(0), F.lit(1))))
     begin = F.col("pass") * F.col("source_size") + F.col("start") + F.col("offset")
     passages = (
@@ -164,19 +164,26 @@ def mix_sources(
         .where("begin < end")
         .withColumn("block", F.explode(F.expr(f"sequence(begin div {block_words}, (end - 1) div {block_words})")))
         .withColumn("from", F.greatest("begin", F.col("block") * block_words))
-        .select("id", "print", "number", "block", (F.col("from") - F.col("begin")).alias("first_word"), (F.least("end", (F.col("block") + 1) * block_words) - F.col("from")).alias("words"))
+        .select("id", "print", "number", "block", F.col("blocks").alias("all"), (F.col("from") - F.col("begin")).alias("first_word"), (F.least("end", (F.col("block") + 1) * block_words) - F.col("from")).alias("words"))
     )
     quotas = shard_quotas(plan.select("number", "blocks"), shards, seed)
     reached = Window.partitionBy("number").orderBy("shard")
-    drawn = (
+    whole = F.sum("blocks").over(Window.partitionBy("number"))
+    # Draws 0 to n - 1 of a source go to the shards in turn, as many as their quotas say. To find the shard of a draw
+    # by equality, draws are also counted in cells of a mean quota, of which each shard touches a few.
+    cell = lambda draw: F.expr(f"({draw}) div greatest(1, all div {shards})")
+    drawn = bounded_broadcast(
         quotas.withColumn("until", F.sum("blocks").over(reached))
-        .withColumn("all", F.sum("blocks").over(Window.partitionBy("number")))
+        .withColumn("all", whole)
         .where("blocks > 0")
-        .withColumn("draw", F.explode(F.expr("sequence(until - blocks, until - 1)")))
-        .select("number", "shard", F.expr(f"(draw * {_STEP}L + {seed}) % all").alias("block"))
+        .withColumn("cell", F.explode(F.sequence(cell("until - blocks"), cell("until - 1"))))
+        .select("number", "cell", "shard", (F.col("until") - F.col("blocks")).alias("since"), "until")
     )
-    taken = passages.join(drawn, ["number", "block"]).select(
-        F.col("id").alias(id_column), "print", "shard", F.xxhash64(F.lit(seed), "number", "block").alias("turn"), "first_word", "words"
+    step = F.when(F.col("all") % _STEPS[0] != 0, _STEPS[0]).otherwise(_STEPS[1])
+    passages = passages.withColumn("draw", (F.col("block") * step + seed) % F.col("all")).withColumn("cell", cell("draw"))
+    of_shard = (passages["number"] == drawn["number"]) & (passages["cell"] == drawn["cell"]) & (F.col("draw") >= F.col("since")) & (F.col("draw") < F.col("until"))
+    taken = passages.join(drawn, of_shard).select(
+        F.col("id").alias(id_column), "print", "shard", F.xxhash64(F.lit(seed), passages["number"], "block").alias("turn"), "first_word", "words"
     )
     every = sized.join(targets.select(F.col("source").alias("of"), "source_size", "target"), F.col("source").eqNullSafe(F.col("of")))
     return every.drop("of").withColumnRenamed("id", id_column), taken
@@ -189,14 +196,22 @@ def mixed_texts(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id",
     Columns of ``docs`` named as those of the passages are replaced.
     """
     added = ["print", "shard", "turn", "first_word", "words"]
-    kept = docs.drop(*added).withColumn("print", F.xxhash64(text_column))
-    joined = kept.withColumnRenamed(id_column, "_id").join(
-        passages, F.col("_id").eqNullSafe(F.col(id_column)) & (kept["print"] == passages["print"])
-    )
+    kept = docs.drop(*added).withColumn("print", F.xxhash64(text_column)).withColumnRenamed(id_column, "_id")
+    of_text = passages.groupBy(F.col(id_column).alias("_of"), F.col("print").alias("_print")).agg(F.collect_list(F.struct(*added[1:])).alias("_taken"))
+    joined = kept.join(of_text, F.col("_id").eqNullSafe(F.col("_of")) & (F.col("print") == F.col("_print")))
     parts = F.regexp_extract_all(F.col(text_column), F.lit(f"(?s)({_SPACE}*[^ \\t-\\r]+(?:{_SPACE}++\\z)?)"), F.lit(1))
-    text = F.array_join(F.slice(parts, (F.col("first_word") + 1).cast("int"), F.col("words").cast("int")), "")
-    whole = (F.col("first_word") == 0) & (F.col("words") == word_count(F.col(text_column)))
-    return joined.withColumn(text_column, F.when(whole, F.col(text_column)).otherwise(text)).select(*[c for c in docs.columns if c not in added], *added[1:])
+
+    def cut(words: Column) -> Column:
+        """All passages of a text that is split into ``words``."""
+        whole = lambda p: (p["first_word"] == 0) & (p["words"] == F.size(words))
+        some = lambda p: F.array_join(F.slice(words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")), "")
+        return F.transform("_taken", lambda p: F.struct(p.alias("p"), F.when(whole(p), F.col(text_column)).otherwise(some(p)).alias("text")))
+
+    # Bound as the variable of a function, so that a text is split once and not for every passage.
+    passages_of = F.transform(F.array(parts), cut)[0]
+    each = joined.withColumn("_passage", F.explode(passages_of))
+    given = {id_column: F.col("_id"), text_column: F.col("_passage.text")}
+    return each.select(*[given.get(c, F.col(c)).alias(c) for c in docs.columns if c not in added], *[F.col(f"_passage.p.{c}") for c in added[1:]])
 
 
 def write_shards(mixed: DataFrame, path: str) -> None:
