@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.dates import month_start, parse_day_month_year
 from tablekit.operators.checks import orphans, repeated_values, valid_references
-from tablekit.operators.joins import SharedKeySets, flag_reference, key_set
+from tablekit.operators.joins import SharedKeySets, bounded_broadcast, flag_reference, key_set, materialize
+from tablekit.operators.ranking import asc, with_position
 from tablekit.plans.loads import BUYERS_ACCEPTED_SQL, PURCHASE_ORDERS_ACCEPTED_SQL, SALESPEOPLE_ACCEPTED_SQL, accepted_rows, load_result
 from tablekit.plans.sqltext import dmy_date_sql
 from tablekit.sources.feeds import read_feed
@@ -363,3 +364,68 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS mon
        count(*) AS active_customers, count(*) / any_value(cohort_size)::DOUBLE AS retention
 FROM active JOIN first USING (cnum) JOIN sizes USING (cohort_month) GROUP BY 1, 2
 """
+
+
+def customer_value_scores(spark: SparkSession, data_dir: str, loaded_dir: str | None = None) -> DataFrame:
+    """Score customers from 1 to 5 on how recently, how often and for how much they order.
+
+    A score is the fifth of all customers in which a value lies, by the share of customers with a lower value. Positions
+    are found without gathering the customers in one task."""
+    _, _, po = _accepted(spark, data_dir, loaded_dir)
+    customers = materialize(
+        po.where(F.col("cnum").isNotNull() & F.col("odate").isNotNull())
+        .groupBy("cnum")
+        .agg(
+            F.max("odate").alias("last_order"),
+            F.count("*").alias("order_count"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total_amount"),
+        )
+    )
+    count, scored = customers.count(), customers
+    for column, score in (("last_order", "recency_score"), ("order_count", "frequency_score"), ("total_amount", "amount_score")):
+        lower = with_position(scored, [asc(column)], "_pos").withColumn(score, F.expr(f"cast(1 + 5 * (_pos - 1) div {max(count, 1)} as int)"))
+        scored = lower.drop("_pos")
+    return scored
+
+
+CUSTOMER_VALUE_SCORES_SQL = f"""
+WITH c AS (
+  SELECT cnum, max(odate) AS last_order, count(*) AS order_count, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_amount
+  FROM ({PURCHASE_ORDERS_ACCEPTED_SQL}) WHERE cnum IS NOT NULL AND odate IS NOT NULL GROUP BY cnum
+)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_amount) - 1) // count(*) OVER () AS INTEGER) AS amount_score
+FROM c
+"""
+
+
+def unusual_order_amounts(spark: SparkSession, data_dir: str, least: int = 8, loaded_dir: str | None = None) -> DataFrame:
+    """Orders whose amount is more than three times the middle spread outside the quartiles of their customer.
+
+    Customers with fewer than ``least`` orders are left out. Quartiles are amounts that occur. They are read off counts
+    per customer and amount, so equal amounts of a customer with very many orders are one row."""
+    _, _, po = _accepted(spark, data_dir, loaded_dir)
+    orders = materialize(po.where(F.col("cnum").isNotNull() & F.col("amount").isNotNull()).select("order_no", "cnum", "amount"))
+    counts = orders.groupBy("cnum", "amount").agg(F.count("*").alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("cnum").orderBy("amount").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.withColumn("upto", upto).withColumn("all", F.sum("n").over(Window.partitionBy("cnum"))).where(F.col("all") >= least)
+    quartile = lambda k: F.min(F.when(F.col("upto") * 4 >= F.col("all") * k, F.col("amount")))
+    limits = ranked.groupBy("cnum").agg(quartile(1).alias("lower_quartile"), quartile(3).alias("upper_quartile"))
+    spread = (F.col("upper_quartile") - F.col("lower_quartile")) * 3
+    side = F.when(F.col("amount") > F.col("upper_quartile") + spread, "high").when(F.col("amount") < F.col("lower_quartile") - spread, "low")
+    found = orders.join(bounded_broadcast(limits), "cnum").withColumn("side", side).where(F.col("side").isNotNull())
+    return found.select("order_no", "cnum", "amount", "lower_quartile", "upper_quartile", "side")
+
+
+UNUSUAL_ORDER_AMOUNTS_SQL = f"""
+WITH o AS (SELECT order_no, cnum, amount FROM ({PURCHASE_ORDERS_ACCEPTED_SQL}) WHERE cnum IS NOT NULL AND amount IS NOT NULL),
+q AS (
+  SELECT cnum, quantile_disc(amount, 0.25) AS lower_quartile, quantile_disc(amount, 0.75) AS upper_quartile
+  FROM o GROUP BY cnum HAVING count(*) >= 8
+)
+SELECT order_no, cnum, amount, lower_quartile, upper_quartile,
+       CASE WHEN amount > upper_quartile THEN 'high' ELSE 'low' END AS side
+FROM o JOIN q USING (cnum)
+WHERE amount > upper_quartile + 3 * (upper_quartile - lower_quartile) OR amount < lower_quartile - 3 * (upper_quartile - lower_quartile)
+"""
