@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from tablekit.plans import bank, baskets, catalog, companies, hr, loads, names, order_history, sales, serial_load, sorting, staff, stored
+from tablekit.plans import bank, baskets, catalog, companies, hr, loads, names, order_history, references, sales, serial_load, sorting, staff, stored
 
-MODULES = (loads, hr, sorting, names, bank, sales, baskets, order_history, staff, companies, catalog, stored, serial_load)
+MODULES = (loads, hr, sorting, names, bank, sales, baskets, order_history, staff, references, companies, catalog, stored, serial_load)
 
 
 def jobs() -> dict[str, object]:
