@@ -1,13 +1,17 @@
-"""License notices in documents, found by MinHash over overlapping windows and verified exactly.
+"""License notices and texts in documents, found by MinHash over overlapping windows and verified exactly.
 
 Texts and license templates are compared as shingles of four words, ignoring case and punctuation.
-Every stretch of shingles of a template lies wholly in some window of a document that holds it. Windows
-and template stretches that share a minimum under any of the bands' orderings become candidates: with
-one minimum per band, a stretch that fills an eighth of a window is missed by one window with probability
-(7/8)^32, and nearly every stretch lies in two windows, so less than 1 in 5,000 is lost in the worst case.
-Templates no longer than one stretch have too few shingles for that and are looked up by each of them.
-Candidates count only if the document holds the required share of all shingles of the template, in place.
-Everything runs as DataFrame operations.
+Windows of eight shingles begin at every fourth shingle of a document and at every shingle of a template.
+Two windows become candidates if they share their minimum under any of 16 orderings of the hashes. With
+a share s of common shingles, that fails with probability (1 - s)^16:
+
+- Of a template of three shingles, some window holds all: 3 of 8 are common, and 1 in 1,800 is missed.
+- Longer templates share more. A copy that has lost the fifth of its shingles that may be missing still has
+  a window with 6 of 10 in common; less than 1 in a million is missed.
+
+Names of four or five words have one or two shingles, too few for that; each is its own minimum and is
+looked up as it is. Candidates count only if the document holds the required share of all shingles of the
+template, in place. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -15,10 +19,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.operators.joins import bounded_broadcast, materialize
+
 SHINGLE = 4
 WINDOW = 8
 STRIDE = 4
-BANDS = 32
+BANDS = 16
+#: Templates with fewer shingles are looked up by each of them.
+FEWEST = 3
 
 #: Licenses whose names are too short to stand alone. The words before them are then part of the notice.
 _SHORT_NAMES = (
@@ -35,10 +43,69 @@ _IDENTIFIERS = (
     ("BSL-1.0", "BSL-1.0"), ("Zlib", "Zlib"),
 )
 
+_AS_IS = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, '
+    "FITNESS FOR A PARTICULAR PURPOSE"
+)
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE '
+    "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE "
+    "LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT "
+    "LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+#: Whole texts of the short licenses, without the line that names the holder.
+WHOLE_TEXTS: tuple[tuple[str, str], ...] = (
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "
+        '"Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, '
+        "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: "
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. "
+        f"{_AS_IS} AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN "
+        "ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+        'copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD '
+        "TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, "
+        "INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE "
+        "OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."),
+    ("BSD", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
+    ("BSD", f"{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        f"derived from this software without specific prior written permission. {_BSD_DISCLAIMER}"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising "
+        "from the use of this software. Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+        "and redistribute it freely, subject to the following restrictions: 1. The origin of this software must not be misrepresented; you must not claim that "
+        "you wrote the original software. If you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not "
+        "required. 2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software. 3. This notice may "
+        "not be removed or altered from any source distribution."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation "
+        'covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of '
+        "the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following: The copyright notices in the Software "
+        "and this entire statement, including the above license grant, this restriction and the following disclaimer, must be included in all copies of the "
+        "Software, in whole or in part, and all derivative works of the Software, unless such copies or derivative works are solely in the form of "
+        f"machine-executable object code generated by a source language processor. {_AS_IS}, TITLE AND NON-INFRINGEMENT. IN NO EVENT SHALL THE COPYRIGHT HOLDERS "
+        "OR ANYONE DISTRIBUTING THE SOFTWARE BE LIABLE FOR ANY DAMAGES OR OTHER LIABILITY, WHETHER IN CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN "
+        "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."),
+    ("Unlicense", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+        "for any purpose, commercial or non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author or authors of this software "
+        "dedicate any and all copyright interest in the software to the public domain. We make this dedication for the benefit of the public at large and to the "
+        "detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all present and future rights to "
+        "this software under copyright law."),
+    ("Apache-2.0", 'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT '
+        "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under "
+        "the License."),
+)
+
 #: Wording of license notices and texts, by license. Names stand without the words that lead to them, so that
 #: the required share rests on the name. Long license texts hold their own name; for texts that may stand
 #: without it, there is a passage that only they have. A family such as GPL is found beside its version.
 TEMPLATES: tuple[tuple[str, str], ...] = (
+    *WHOLE_TEXTS,
     ("Apache-2.0", "Apache License, Version 2.0"),
     ("Apache-2.0", "Apache License 2.0"),
     ("Apache-2.0", "Apache Software License 2.0"),
@@ -115,32 +182,35 @@ def _with_shingles(texts: DataFrame, text_column: str) -> DataFrame:
     return texts.withColumn("_shingles", F.explode(F.transform(F.array(F.array_remove(words, "")), hashed))).where("_shingles is not null")
 
 
-def _minimum(start: Column, length: int) -> Column:
-    """Smallest shingle hash from ``start`` on, in the ordering of a band (``_seed`` flips bits of all hashes)."""
-    return F.least(*[F.get("_shingles", start + k).bitwiseXOR(F.col("_seed")) for k in range(length)])
-
+def _keys(windows: DataFrame, start: str) -> DataFrame:
+    """Add ``key``, one row per band: the smallest hash of the window in the ordering of the band.
 
-def _bands() -> Column:
-    return F.explode(F.array(*[F.xxhash64(F.lit("band"), F.lit(b)) for b in range(BANDS)]))
+    A band turns all hashes by ``_turn`` bits; turns of four bits order a window's hashes independently. Rows
+    with turns from 64 on hold the window's first ``STRIDE`` hashes as they are, for the short names.
+    """
+    turned = lambda h: F.call_function("shiftleft", h, F.col("_turn")).bitwiseOR(F.call_function("shiftrightunsigned", h, 64 - F.col("_turn")))
+    smallest = F.least(*[turned(F.get("_shingles", F.col(start) + k)) for k in range(WINDOW)])
+    key = F.when(F.col("_turn") < 64, smallest).otherwise(F.get("_shingles", F.col(start) + F.col("_turn") - 64))
+    turns = [*range(0, 64, 64 // BANDS), *range(64, 64 + STRIDE)]
+    # Never NULL, so that joins need no filter that would compute the key a second time.
+    return windows.withColumn("_turn", F.explode(F.array(*map(F.lit, turns)))).withColumn("key", F.coalesce(key, F.lit(0)))
 
 
 def _template_shingles(spark: SparkSession, templates: tuple[tuple[str, str], ...]) -> DataFrame:
-    rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in templates]
-    return _with_shingles(spark.range(1).select(F.inline(F.array(*rows))), "text").drop("text")
+    """``template`` (its number), ``license`` and ``wanted``, all shingles."""
+    rows = [F.struct(F.lit(i).alias("template"), F.lit(name).alias("license"), F.lit(text).alias("text")) for i, (name, text) in enumerate(templates)]
+    listed = spark.range(1).select(F.inline(F.array(*rows))) if rows else spark.createDataFrame([], "template int, license string, text string")
+    return materialize(_with_shingles(listed, "text").select("template", "license", F.col("_shingles").alias("wanted")))
 
 
-def template_bands(hashed: DataFrame) -> DataFrame:
-    """Band minima of all stretches of the longer templates, with the shingles of the whole template."""
-    longer = hashed.where(F.size("_shingles") > STRIDE)
-    placed = longer.withColumn("part", F.explode(F.expr(f"sequence(0, size(_shingles) - 1, {STRIDE})"))).withColumn("_seed", _bands())
-    return placed.select(
-        F.col("_seed").alias("seed"), _minimum(F.col("part"), STRIDE).alias("minimum"), "license", "part", F.col("_shingles").alias("wanted")
-    )
+def template_keys(known: DataFrame) -> DataFrame:
+    """The different keys of every template, with the first window (``part``) that has each.
 
-
-def short_templates(hashed: DataFrame) -> DataFrame:
-    """Every shingle of the templates that are no longer than one stretch, with those of the whole template."""
-    return hashed.where(F.size("_shingles") <= STRIDE).select(F.posexplode("_shingles").alias("part", "shingle"), "license", F.col("_shingles").alias("wanted"))
+    These are the minima of all windows, or all shingles of a template that has too few for bands.
+    """
+    placed = known.withColumn("part", F.explode(F.expr(f"sequence(0, greatest(0, size(wanted) - {WINDOW}))")))
+    keys = _keys(placed.withColumnRenamed("wanted", "_shingles"), "part")
+    return keys.where((F.size("_shingles") >= FEWEST) == (F.col("_turn") < 64)).where("key <> 0").groupBy("key", "template").agg(F.min("part").alias("part"))
 
 
 def find_licenses(
@@ -159,15 +229,8 @@ def find_licenses(
     """
     known = _template_shingles(docs.sparkSession, templates)
     hashed = _with_shingles(docs.select(F.col(id_column).alias("id"), text_column), text_column).drop(text_column)
-    windows = (
-        hashed.withColumn("_at", F.explode(F.expr(f"sequence(0, size(_shingles) - 1, {STRIDE})")))
-        .withColumn("_seed", _bands())
-    )
-    # The templates are a short list in this module or from the caller, not data of the corpus.
-    near = windows.join(F.broadcast(template_bands(known)), (F.col("_seed") == F.col("seed")) & (_minimum(F.col("_at"), WINDOW) == F.col("minimum")))
-    exact = hashed.select("*", F.posexplode("_shingles").alias("_at", "shingle")).join(F.broadcast(short_templates(known)), "shingle")
-    columns = ["id", "license", "_shingles", "_at", "part", "wanted"]
-    near = near.select(columns).unionByName(exact.select(columns))
+    windows = hashed.withColumn("_at", F.explode(F.expr(f"sequence(0, size(_shingles) - 1, {STRIDE})")))
+    near = _keys(windows, "_at").join(bounded_broadcast(template_keys(known)), "key").join(bounded_broadcast(known), "template")
     begin = F.greatest(F.lit(0), F.col("_at") - F.col("part") - WINDOW)
     around = F.slice("_shingles", begin + 1, F.size("wanted") + 3 * WINDOW)
     shared = F.array_intersect("wanted", around)
