@@ -110,7 +110,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 
     A text that is NULL or has no letter, and every text if nothing was learned, is ``und`` with
     score 0 and rejected. Others get the nearest language; ``rejected`` tells that even this one is
-    further than ``reject_below`` allows. Columns with these names are replaced.
+    further than ``reject_below`` allows. Columns with these names are replaced, and one named
+    ``_guess`` is lost.
     """
 
     @F.pandas_udf("lang string, score double, rejected boolean")

@@ -211,7 +211,8 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text", count_col
     """Replace personal identifiers in ``text_column`` of every row; all other columns stay.
 
     ``count_column`` adds the number of values replaced. NULL stays NULL with a count of 0. The same
-    ``key`` gives the same pseudonyms in every run; keep it secret, since it can undo them.
+    ``key`` gives the same pseudonyms in every run; keep it secret, since it can undo them. A column
+    named ``_done`` is lost.
     """
     secret = blake2b(key.encode()).digest()
 

@@ -69,7 +69,8 @@ def fit_quality(labelled: DataFrame, max_rows: int = 200_000) -> LogisticRegress
     """Fit the document classifier on ``measures`` and ``quality`` (1 good, 0 bad).
 
     Above ``max_rows`` labelled rows, about that many are drawn at random with a fixed seed. Rows
-    with a NULL label are ignored. Without both kinds of labels there is nothing to learn: None.
+    with a NULL label are ignored; a document labelled twice counts twice. Without both kinds of labels
+    there is nothing to learn: None.
     """
     known = materialize(labelled.where("quality is not null").select("measures", F.col("quality").cast("double").alias("label")))
     rows, good = known.agg(F.count(F.lit(1)), F.sum("label")).first()
