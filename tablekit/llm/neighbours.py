@@ -17,9 +17,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablekit.operators.joins import materialize
+from tablekit.operators.joins import bounded_broadcast, materialize
 
 BLOCK = 512
+# Most nodes linking to one node that a task compares at once.
+PIECE = 4096
 _EDGES = "node long, other long, distance float"
 
 
@@ -112,26 +114,37 @@ def _first_graph(nodes: DataFrame, count: int, dimensions: int, degree: int, tre
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Distances between a node and the neighbours of one neighbour, offered to both ends."""
+    """Distances between the nodes that link to one node and those it links to, offered to both ends.
+
+    Rows come sorted by ``through`` and ``piece``, in each the linked nodes before the linking (``incoming``) ones.
+    Only the linked nodes of one node are kept between batches. Pairs whose links are both old were compared before.
+    """
+    kept = None
     for batch in batches:
-        for start in range(0, len(batch), 2048):
-            rows = batch.iloc[start : start + 2048]
-            counts = rows["others"].map(len).to_numpy()
-            owner = np.repeat(np.arange(len(rows)), counts)
-            others = np.concatenate(rows["others"].to_numpy())
-            theirs = np.frombuffer(b"".join(rows["vectors"]), dtype=np.float32).reshape(len(others), -1)
-            own = np.frombuffer(b"".join(rows["vector"]), dtype=np.float32).reshape(len(rows), -1)
-            nodes = rows["node"].to_numpy()[owner]
-            distance = np.sqrt(((own[owner] - theirs) ** 2).sum(axis=1))
-            closer = (distance < rows["worst"].to_numpy()[owner]) & (nodes != others)
-            welcome = (distance < np.concatenate(rows["worsts"].to_numpy())) & (nodes != others)
+        rows = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
+        vectors = np.frombuffer(b"".join(rows["vector"]), dtype=np.float32).reshape(len(rows), -1)
+        nodes, worst, fresh, incoming = (rows[c].to_numpy() for c in ("node", "worst", "fresh", "incoming"))
+        group = rows.groupby(["through", "piece"], sort=False).ngroup().to_numpy()
+        first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+        linked = np.bincount(group, weights=~incoming).astype(np.int64)
+        linking = np.flatnonzero(incoming)
+        for start in range(0, len(linking), 1024):
+            some = linking[start : start + 1024]
+            counts = linked[group[some]]
+            a = np.repeat(some, counts)
+            b = np.repeat(first[group[some]] - np.cumsum(counts) + counts, counts) + np.arange(len(a))
+            new = (fresh[a] | fresh[b]) & (nodes[a] != nodes[b])
+            a, b = a[new], b[new]
+            distance = np.sqrt(((vectors[a] - vectors[b]) ** 2).sum(axis=1))
+            closer, welcome = distance < worst[a], distance < worst[b]
             yield pd.DataFrame(
                 {
-                    "node": np.r_[nodes[closer], others[welcome]],
-                    "other": np.r_[others[closer], nodes[welcome]],
+                    "node": np.r_[nodes[a[closer]], nodes[b[welcome]]],
+                    "other": np.r_[nodes[b[closer]], nodes[a[welcome]]],
                     "distance": np.r_[distance[closer], distance[welcome]],
                 }
             )
+        kept = rows[(group == group[-1]) & ~incoming] if len(rows) else None
 
 
 def _packed(vector: Column) -> Column:
@@ -148,41 +161,53 @@ def _worst(degree: int) -> Column:
     return F.when(full, F.element_at("near", -1)["distance"]).otherwise(F.lit(float("inf")).cast("float")).alias("worst")
 
 
-def _surroundings(graph: DataFrame, packed: DataFrame, degree: int) -> DataFrame:
-    """Per node: its neighbours (``others``), their packed ``vectors`` and the distance each would improve on."""
-    limits = graph.select(F.col("node").alias("other"), _worst(degree)).join(packed.withColumnRenamed("node", "other"), "other")
-    edges = graph.select("node", F.explode("near.other").alias("other")).join(limits, "other")
-    near = F.array_sort(F.collect_list(F.struct("other", "vector", "worst")))
-    joined = F.aggregate("n.vector", F.lit(b""), lambda done, v: F.concat(done, v))
-    return edges.groupBy("node").agg(near.alias("n")).select("node", F.col("n.other").alias("others"), joined.alias("vectors"), F.col("n.worst").alias("worsts"))
+def _links(graph: DataFrame) -> DataFrame:
+    return graph.select("node", F.explode("near.other").alias("other"))
+
+
+def _offers(graph: DataFrame, packed: DataFrame, degree: int) -> DataFrame:
+    """Edges found by comparing the nodes that link to a node with those it links to.
+
+    ``graph`` also has ``had``, the neighbours before the last round. Every row that moves holds one vector.
+    The nodes that link to one node are dealt out in pieces if they are many.
+    """
+    links = graph.select("node", "had", F.explode("near.other").alias("other")).select("node", "other", (~F.array_contains("had", F.col("other"))).alias("fresh"))
+    pieces = links.groupBy(F.col("other").alias("through")).agg(F.ceil(F.count("*") / PIECE).cast("int").alias("pieces"))
+    pieces = bounded_broadcast(pieces.where("pieces > 1"))
+    many = F.coalesce("pieces", F.lit(1))
+    linked = links.select(F.col("node").alias("through"), F.col("other").alias("node"), "fresh", F.lit(False).alias("incoming")).join(pieces, "through", "left")
+    linking = links.select(F.col("other").alias("through"), "node", "fresh", F.lit(True).alias("incoming")).join(pieces, "through", "left")
+    sides = linked.withColumn("piece", F.explode(F.sequence(F.lit(0), many - 1))).unionByName(linking.withColumn("piece", F.pmod(F.hash("node"), many)))
+    rows = sides.drop("pieces").join(graph.select("node", _worst(degree)).join(packed, "node"), "node")
+    return rows.repartition("through", "piece").sortWithinPartitions("through", "piece", "incoming").mapInPandas(_compare, _EDGES)
+
 
+def neighbour_graph(nodes: DataFrame, packed: DataFrame, degree: int = 16, trees: int = 4, rounds: int = 4) -> DataFrame:
+    """Approximate nearest neighbours of every node: ``node`` and ``near``, a sorted array of (distance, other).
 
-def neighbour_graph(nodes: DataFrame, degree: int = 16, trees: int = 4, rounds: int = 4) -> DataFrame:
-    """Approximate nearest neighbours of every node: ``node`` and ``near``, a sorted array of (distance, other)."""
+    ``packed`` has the vectors of ``nodes`` as bytes.
+    """
     count, dimensions = nodes.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
-    graph = _first_graph(nodes, count, dimensions or 1, degree, trees)
-    packed = materialize(nodes.select("node", _packed(F.col("vector")).alias("vector")))
+    graph = _first_graph(nodes, count, dimensions or 1, degree, trees).withColumn("had", F.array().cast("array<bigint>"))
     for _ in range(rounds):
-        around = _surroundings(graph, packed, degree).withColumnRenamed("node", "through")
-        steps = graph.select("node", _worst(degree), F.explode("near.other").alias("through")).join(packed, "node")
-        offers = steps.join(around, "through").select("node", "vector", "worst", "others", "vectors", "worsts").mapInPandas(_compare, _EDGES)
         current = graph.select("node", F.inline("near")).select("node", "other", "distance")
-        graph = materialize(_closest(current.unionByName(offers), degree))
-    return graph
+        closest = _closest(current.unionByName(_offers(graph, packed, degree)), degree)
+        graph = materialize(closest.join(graph.select("node", F.col("near.other").alias("had")), "node"))
+    return graph.drop("had")
 
 
-def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Distances from queries to the neighbours of the nodes they expand."""
-    for batch in batches:
-        counts = batch["others"].map(len).to_numpy()
-        owner = np.repeat(np.arange(len(batch)), counts)
-        theirs = np.frombuffer(b"".join(batch["vectors"]), dtype=np.float32).reshape(len(owner), -1)
-        own = np.frombuffer(b"".join(batch["target"]), dtype=np.float32).reshape(len(batch), -1)
-        distance = np.sqrt(((own[owner] - theirs) ** 2).sum(axis=1))
-        yield pd.DataFrame({"query": batch["query"].to_numpy()[owner], "node": np.concatenate(batch["others"].to_numpy()), "distance": distance})
+def _apart(a: str, b: str) -> Column:
+    """Distance between packed vectors, in single precision."""
 
+    @F.pandas_udf("float")
+    def apart(left: pd.Series, right: pd.Series) -> pd.Series:
+        one, other = (np.frombuffer(b"".join(side), dtype=np.float32).reshape(len(side), -1) for side in (left, right))
+        return pd.Series(np.sqrt(((one - other) ** 2).sum(axis=1)))
 
-def _search(queries: DataFrame, entries: DataFrame, around: DataFrame, width: int) -> DataFrame:
+    return apart(a, b)
+
+
+def _search(queries: DataFrame, entries: DataFrame, links: DataFrame, packed: DataFrame, width: int) -> DataFrame:
     """Best ``width`` nodes that each query reaches: ``query``, ``node``.
 
     ``queries`` has ``query`` and the packed ``target``; ``entries`` the nodes where they start, with
@@ -191,11 +216,11 @@ def _search(queries: DataFrame, entries: DataFrame, around: DataFrame, width: in
     best = Window.partitionBy("query").orderBy("distance", "node")
     known = materialize(entries.withColumn("done", F.lit(False)))
     while True:
-        frontier = known.where(~F.col("done")).join(queries, "query").join(around, "node")
-        reached = frontier.select("query", "target", "others", "vectors").mapInPandas(_walk, "query long, node long, distance float")
-        merged = known.withColumn("done", F.lit(True)).unionByName(reached.withColumn("done", F.lit(False)))
-        single = merged.groupBy("query", "node").agg(F.min("distance").alias("distance"), F.bool_or("done").alias("done"))
-        known = materialize(single.withColumn("place", F.row_number().over(best)).where(F.col("place") <= width).drop("place"))
+        frontier = known.where(~F.col("done")).join(links, "node").select("query", F.col("other").alias("node")).distinct()
+        unseen = frontier.join(known.select("query", "node"), ["query", "node"], "left_anti")
+        reached = unseen.join(packed, "node").join(queries, "query").select("query", "node", _apart("target", "vector").alias("distance"), F.lit(False).alias("done"))
+        merged = known.withColumn("done", F.lit(True)).unionByName(reached)
+        known = materialize(merged.withColumn("place", F.row_number().over(best)).where(F.col("place") <= width).drop("place"))
         if known.where(~F.col("done")).isEmpty():
             return known.select("query", "node")
 
@@ -221,9 +246,8 @@ def nearest_neighbours(
     cut = lambda df: _usable(df.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")))
     nodes = materialize(_nodes(cut(vectors), k + 1))
     asked = materialize(cut(queries).select(F.col("id").alias("query"), F.col("vector").alias("target")))
-    graph = neighbour_graph(nodes, degree, trees, rounds)
-    packed = nodes.select("node", _packed(F.col("vector")).alias("vector"))
-    around = materialize(_surroundings(graph, packed, degree))
+    packed = materialize(nodes.select("node", _packed(F.col("vector")).alias("vector")))
+    links = _links(neighbour_graph(nodes, packed, degree, trees, rounds))
 
     # Walks start at the query's own vector, if it is in the graph, and at a fixed set of nodes.
     fixed = [r["node"] for r in nodes.select("node").orderBy(F.xxhash64("node"), "node").limit(starts).collect()]
@@ -231,7 +255,7 @@ def nearest_neighbours(
     spread = asked.select("query", F.explode(F.array(*map(F.lit, fixed)).cast("array<bigint>")).alias("node"))
     entries = own.unionByName(spread).distinct().join(nodes.select("node", "vector"), "node").join(asked, "query")
     entries = entries.select("query", "node", _distance("target", "vector").cast("float").alias("distance"))
-    reached = _search(asked.select("query", _packed(F.col("target")).alias("target")), entries, around, width)
+    reached = _search(asked.select("query", _packed(F.col("target")).alias("target")), entries, links, packed, width)
 
     near = reached.join(nodes, "node").join(asked, "query").select("query", _distance("target", "vector").alias("score"), F.explode("members").alias("found"))
     best = Window.partitionBy("query").orderBy("score", "found")
