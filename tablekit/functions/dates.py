@@ -13,8 +13,8 @@ MONTH_NAMES = [
     "july", "august", "september", "october", "november", "december",
 ]
 
-# Day of one or two digits, month as digits or letters, year of four or two digits.
-_DMY = r"^\d{1,2}-([A-Za-z]+|\d{1,2})-(\d{4}|\d{2})\z"
+# Day of one or two digits, month as digits or letters, year of four or two digits. There is no year 0000.
+_DMY = r"^\d{1,2}-(\d{1,2}|[A-Za-z]+)-((?!0000)\d{4}|\d{2})\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -30,25 +30,15 @@ def parse_day_month_year(c: ColumnOrName) -> Column:
     not exist (31-02-2021), gives NULL. No exception is raised for bad text.
     """
     text = _col(c)
-    parts = F.split(text, "-")
-    day = F.try_element_at(parts, F.lit(1)).try_cast("int")
-    mon = F.lower(F.try_element_at(parts, F.lit(2)))
-    year_txt = F.try_element_at(parts, F.lit(3))
-    month = F.coalesce(
-        mon.try_cast("int"),
-        F.nullif(F.array_position(F.array(*[F.lit(m[:3]) for m in MONTH_NAMES]), mon), F.lit(0)),
-        F.nullif(F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), mon), F.lit(0)),
-    )
-    year = year_txt.try_cast("int") + F.when(F.length(year_txt) == 2, F.lit(2000)).otherwise(F.lit(0))
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    days_in_month = (
-        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-        .when(month.isin(4, 6, 9, 11), F.lit(30))
-        .otherwise(F.lit(31))
-    )
-    valid = text.rlike(_DMY) & month.between(1, 12) & year.between(1, 9999) & day.between(1, days_in_month)
-    # make_date only ever sees a real calendar day, so nothing can raise.
-    return F.when(valid, F.make_date(year, month, day))
+    day, month, year = (F.split_part(text, F.lit("-"), F.lit(i)) for i in (1, 2, 3))
+    numbers = {name: str(i) for i, full in enumerate(MONTH_NAMES, 1) for name in (full[:3], full)}
+    named = F.try_element_at(F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair]), F.lower(month))
+    # Kept small: an expression that repeats its parts many times becomes too large to be compiled.
+    any_form = F.concat(F.lpad(year, 4, "20"), F.lit("-"), F.when(F.length(month) < 3, month).otherwise(named), F.lit("-"), day)
+    # Most dates are two digits, two digits and four, which can be cut out by place.
+    by_place = (F.length(text) == 10) & (F.substring(text, 3, 1) == "-") & (F.substring(text, 6, 1) == "-")
+    turned = F.concat(F.substring(text, 7, 4), F.substring(text, 3, 4), F.substring(text, 1, 2))
+    return F.when(text.rlike(_DMY), F.when(by_place, turned).otherwise(any_form).try_cast("date"))
 
 
 def add_months_keep_month_end(c: ColumnOrName, months: int) -> Column:

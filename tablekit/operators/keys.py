@@ -6,10 +6,10 @@ that tie (all of them without an arrival column, or the earliest ones with it) a
 
 The work is split so that full rows move only for keys that are actually repeated:
 
-1. a narrow count per key (partial aggregation makes a hot key cheap);
-2. the repeated keys are materialised and broadcast when their measured count is small;
-3. only rows of repeated keys are aggregated in full width, to find the winner;
-4. every row is matched to the winners of its key by one join.
+1. a count per hash of a key (partial aggregation makes a hot key cheap);
+2. the repeated hashes are stored, and broadcast when they are few; the rows that have them are stored apart;
+3. only these rows are aggregated in full width, to find the winner of each key;
+4. they are matched to the winners, which leaves the rows that lose their key.
 
 No window or grouping ever gathers all rows of one key into a single task, so a key that
 holds a large share of the rows is split by partial aggregation and by adaptive skew joins.
@@ -23,11 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from tablekit.operators.joins import bounded_broadcast
+from tablekit.operators.joins import bounded_broadcast, materialize
 from tablekit.operators.rules import ROW_ID
 
-WINS = "_wins"
-
 
 def _micros(df: DataFrame, column: str) -> Column:
     """An exact, order-preserving long for a timestamp column."""
@@ -45,27 +43,31 @@ def _micros(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("long")
 
 
-def repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Keys held by more than one row, stored, and broadcast when they are few enough."""
-    counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    return bounded_broadcast(counts.where(F.col("_n") > 1).select(*key))
+def contested_rows(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key another row may hold too, stored.
+
+    Keys are counted by a hash of eight bytes, so a few rows with a key of their own may be among them.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    counts = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+    return materialize(hashed.join(bounded_broadcast(counts.where(F.col("_n") > 1).select("_hash")), "_hash", "left_semi").drop("_hash"))
 
 
-def mark_key_winners(
+def key_losers(
     rows: DataFrame,
     key: list[str],
     values: list[str],
     arrival: str | None = None,
     row_id: str = ROW_ID,
 ) -> DataFrame:
-    """Add boolean ``_wins`` to ``rows``: True for the one row that holds its key.
+    """The rows that do not hold their key; every other row holds its own.
 
     ``values`` are the columns that decide whether two rows are identical (key columns may be
     included; they are ignored). ``row_id`` must identify rows uniquely and be stored with them, not
     computed anew by every scan; among identical winners the smallest id is kept.
     """
     others = [v for v in values if v not in key and v != arrival]
-    dups = rows.join(repeated_keys(rows, key), key, "left_semi")
+    dups = contested_rows(rows, key)
     if arrival is not None:
         t = _micros(dups, arrival)
         first = F.min(F.struct(t.alias("_t"), *[F.col(c) for c in others], F.col(row_id).alias("_id")))
@@ -77,8 +79,6 @@ def mark_key_winners(
     same = F.lit(True)
     for c in others:
         same = same & F.col(f"_first.{c}").eqNullSafe(F.col(f"_last.{c}"))
-    # One row per repeated key, stored so that accepted and refused rows come from the same winners.
     stats = bounded_broadcast(stats.select(*key, F.col("_first._id").alias("_winner"), same.alias("_unique")))
-    flagged = rows.join(stats, key, "left")
-    wins = F.col("_winner").isNull() | ((F.col(row_id) == F.col("_winner")) & F.col("_unique"))
-    return flagged.withColumn(WINS, wins).drop("_winner", "_unique")
+    holds = (F.col(row_id) == F.col("_winner")) & F.col("_unique")
+    return dups.join(stats, key).where(~holds).drop("_winner", "_unique")

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, StructField, StructType, _parse_datatype_string
 
 from tablekit.functions.numbers import fits_decimal
 from tablekit.functions.text import blank_to_null
@@ -88,6 +90,37 @@ def _code(cond: Column, code: str) -> Column:
     return F.when(F.coalesce(cond, F.lit(False)), F.lit(code))
 
 
+def _fits(f: Field, value: Column, held: DataType) -> Column:
+    """Whether a value fits the field's decimal type. What the input's own type ensures is not checked again."""
+    precision, scale = f.decimal
+    whole_digits = precision - scale
+    if isinstance(held, IntegralType) and whole_digits <= 18:
+        return value.isNull() | ((value > -(10**whole_digits)) & (value < 10**whole_digits))
+    if isinstance(held, DecimalType) and held.scale <= scale and held.precision - held.scale <= whole_digits:
+        return F.lit(True)
+    return fits_decimal(value, precision, scale)
+
+
+def _given_value(spec: TableSpec, column: Column, held: DataType) -> Column:
+    return blank_to_null(column) if spec.empty_text_is_null and isinstance(held, StringType) else column
+
+
+def _finished(f: Field, out: Column, held: DataType) -> Column:
+    if f.default is not None:
+        out = F.coalesce(out, F.lit(f.default))
+    if f.pad_to is not None:
+        out = F.rpad(out, f.pad_to, " ")
+    return out.cast(f.dtype) if held.simpleString() != f.dtype or f.parse is not None or f.decimal is not None else out
+
+
+def typed_value(f: Field, spec: TableSpec, column: Column, held: DataType) -> Column:
+    """The output value of a field that is not parsed, from its input ``column`` of type ``held``."""
+    out = _given_value(spec, column, held)
+    if f.decimal is not None:
+        out = F.when(_fits(f, out, held), out.cast(f.dtype))
+    return _finished(f, out, held)
+
+
 def conform(raw: DataFrame, spec: TableSpec, with_row_id: bool = True) -> DataFrame:
     """Type a raw batch and record the row rules each row breaks.
 
@@ -102,39 +135,39 @@ def conform(raw: DataFrame, spec: TableSpec, with_row_id: bool = True) -> DataFr
     if missing := [f.name for f in omitted if f.required and f.default is None]:
         raise ValueError(f"{spec.name}: input lacks required columns {missing}")
     raw = raw.withColumns({f.name: F.lit(None).cast("string" if f.parse else f.dtype) for f in omitted}) if omitted else raw
-    raw_types = dict(raw.dtypes)
+    held = {f.name: raw.schema[f.name].dataType for f in spec.fields}
+    values = {f.name: _given_value(spec, F.col(f.name), held[f.name]) for f in spec.fields}
+    # In a projection of its own, so that a value is parsed once and not by every rule that looks at it.
+    parsed = {f.name: f"_parsed_{f.name}" for f in spec.fields if f.parse is not None}
+    raw = raw.withColumns({parsed[f.name]: f.parse(values[f.name]) for f in spec.fields if f.parse is not None}) if parsed else raw
     typed: list[Column] = []
-    codes: list[Column] = []
+    broken: list[tuple[Column, str]] = []
     for f in spec.fields:
-        value = F.col(f.name)
-        if spec.empty_text_is_null and isinstance(raw.schema[f.name].dataType, StringType):
-            value = blank_to_null(value)
+        value = values[f.name]
         if f.required:
             code = f.missing_code or ("missing_key" if f.name in spec.key else f"missing_{f.name}")
-            codes.append(_code(value.isNull(), code))
+            broken.append((value.isNull(), code))
         if f.max_length is not None:
-            codes.append(_code(F.length(value) > f.max_length, f"too_long_{f.name}"))
-        out = value
+            broken.append((F.length(value) > f.max_length, f"too_long_{f.name}"))
         if f.parse is not None:
-            out = f.parse(value)
-            codes.append(_code(value.isNotNull() & out.isNull(), f.bad_code or f"bad_{f.name}"))
+            broken.append((value.isNotNull() & F.col(parsed[f.name]).isNull(), f.bad_code or f"bad_{f.name}"))
         if f.decimal is not None:
-            fits = fits_decimal(value, *f.decimal)
-            codes.append(_code(~fits, f.bad_code or f"bad_{f.name}"))
-            out = F.when(fits, value.cast(f.dtype))
+            broken.append((~_fits(f, value, held[f.name]), f.bad_code or f"bad_{f.name}"))
         for code, pred in f.checks:
-            codes.append(_code(value.isNotNull() & ~pred(value), code))
-        if f.default is not None:
-            out = F.coalesce(out, F.lit(f.default))
-        if f.pad_to is not None:
-            out = F.rpad(out, f.pad_to, " ")
-        if raw_types.get(f.name) != f.dtype or f.parse is not None or f.decimal is not None:
-            out = out.cast(f.dtype)
+            broken.append((value.isNotNull() & ~pred(value), code))
+        if f.parse is not None:
+            out = _finished(f, F.col(parsed[f.name]), held[f.name])
+        else:
+            out = typed_value(f, spec, F.col(f.name), held[f.name])
         typed.append(out.alias(f.name))
     input_struct = F.struct(*[F.col(c) for c in given]).alias(INPUT)
     # array_except drops the NULLs of rules that hold and keeps the pass in generated code.
     no_code = F.array(F.lit(None).cast("string"))
-    code_array = F.array_except(F.array(*codes), no_code) if codes else F.array().cast("array<string>")
+    code_array = F.array().cast("array<string>")
+    if broken:
+        # Most rows break no rule; only for the others is a list of codes put together.
+        breaks = reduce(or_, [F.coalesce(cond, F.lit(False)) for cond, _ in broken])
+        code_array = F.when(breaks, F.array_except(F.array(*[_code(*b) for b in broken]), no_code)).otherwise(code_array)
     cols = [*typed, input_struct, code_array.alias(CODES)]
     if with_row_id:
         # In the same projection as the rules: a filter on the codes then stays above it

@@ -7,7 +7,7 @@ Order of evaluation:
    measured key set is small, a shuffle join otherwise);
 3. keys already held by an existing table, when loading into one;
 4. the checked rows are stored once, with their ids and rule codes;
-5. the key rule among the passing rows (``mark_key_winners``) and both outputs work on the stored rows.
+5. the key rule among the passing rows (``key_losers``) and both outputs work on the stored rows.
 
 The input is read once, and every input row ends up in exactly one of the two outputs. Rows that break any row or
 reference rule are listed with every code that applies; a row that passes them all but
@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.functions.text import blank_to_null
-from tablekit.operators.joins import SharedKeySets, flag_reference, materialize
-from tablekit.operators.keys import WINS, mark_key_winners
-from tablekit.operators.rules import CODES, INPUT, ROW_ID, TableSpec, conform
+from tablekit.operators.joins import SharedKeySets, bounded_broadcast, flag_reference, materialize
+from tablekit.operators.keys import key_losers
+from tablekit.operators.rules import CODES, INPUT, ROW_ID, TableSpec, conform, typed_value
 
 REASONS = "reasons"
 DUPLICATE_KEY = "duplicate_key"
@@ -92,7 +92,15 @@ def checked_rows(
         rows = check_references(rows, spec, parents or {}, shared_keys=shared_keys)
     if existing_keys is not None:
         rows = block_existing_keys(rows, spec, existing_keys)
-    return materialize(rows)
+    # Input values are stored once. Typed values that follow from them by a cast are made by each reader.
+    given = {c: f"_input_{c}" for c in raw.columns}
+    made = {f.name for f in spec.fields if f.parse is not None or f.name not in given}
+    stored = materialize(rows.select(*[F.col(f"{INPUT}.{c}").alias(to) for c, to in given.items()], *made, CODES, ROW_ID))
+    typed = [
+        F.col(f.name) if f.name in made else typed_value(f, spec, F.col(given[f.name]), raw.schema[f.name].dataType).alias(f.name)
+        for f in spec.fields
+    ]
+    return stored.select(*typed, F.struct(*[F.col(to).alias(c) for c, to in given.items()]).alias(INPUT), CODES, ROW_ID)
 
 
 def validated_split(
@@ -111,9 +119,9 @@ def validated_split(
     # Padding hides differences between input values, so padded columns are compared as they came.
     padded = {f"_came_{f.name}": blank_to_null(F.col(f"{INPUT}.{f.name}")) for f in spec.fields if f.pad_to and f.name in raw.columns}
     passing = rows.where(F.size(CODES) == 0).withColumns(padded)
-    marked = mark_key_winners(passing, list(spec.key), [*spec.columns, *padded], spec.arrival, ROW_ID)
-    winners = marked.where(F.col(WINS))
+    losers = key_losers(passing, list(spec.key), [*spec.columns, *padded], spec.arrival, ROW_ID)
+    winners = passing.join(bounded_broadcast(losers.select(ROW_ID)), ROW_ID, "left_anti")
 
     broken = rows.where(F.size(CODES) > 0).select(f"{INPUT}.*", F.array_sort(CODES).alias(REASONS))
-    losers = marked.where(~F.col(WINS)).select(f"{INPUT}.*", F.array(F.lit(DUPLICATE_KEY)).alias(REASONS))
-    return LoadResult(winners.select(*spec.columns), broken.unionByName(losers), winners.select(f"{INPUT}.*"))
+    refused = losers.select(f"{INPUT}.*", F.array(F.lit(DUPLICATE_KEY)).alias(REASONS))
+    return LoadResult(winners.select(*spec.columns), broken.unionByName(refused), winners.select(f"{INPUT}.*"))

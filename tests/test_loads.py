@@ -1,14 +1,17 @@
 """Constrained loads: properties that hold for any input, plus small hand-checked cases."""
 
+import dataclasses
 import datetime
 import decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablekit.operators.validate import validated_split
+from tablekit.operators.keys import contested_rows, key_losers
+from tablekit.operators.rules import conform
+from tablekit.operators.validate import checked_rows, validated_split
 from tablekit.plans import loads
-from tablekit.plans.specs import BUYERS, EMPLOYEES, PURCHASE_ORDERS, SPECS
+from tablekit.plans.specs import BUYERS, DEPOSITS, EMPLOYEES, PURCHASE_ORDERS, SPECS
 from tablekit.sources.feeds import read_feed
 from tablekit.sources.store import new_run_folder
 
@@ -116,6 +119,27 @@ def test_employee_rules_and_padding(spark):
     }
 
 
+def test_only_rows_of_repeated_keys_are_compared(spark):
+    rows = spark.createDataFrame([(i, i // 2 if i < 6 else i, "x" if i < 4 else str(i)) for i in range(200)], "id bigint, k bigint, v string")
+    assert sorted(r["id"] for r in contested_rows(rows, ["k"]).collect()) == [0, 1, 2, 3, 4, 5]
+    # Two pairs of copies lose one row each; the third pair differs and loses both.
+    assert sorted(r["id"] for r in key_losers(rows, ["k"], ["v"], row_id="id").collect()) == [1, 3, 4, 5]
+
+
+def test_a_date_is_parsed_once_a_row(spark, odd_dir):
+    plan = conform(read_feed(spark, odd_dir, "deposits"), DEPOSITS)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
+
+
+@pytest.mark.parametrize("name", list(SPECS))
+def test_stored_rows_equal_checked_rows(spark, odd_dir, name):
+    spec = dataclasses.replace(SPECS[name], foreign_keys=())
+    raw = read_feed(spark, odd_dir, name)
+    made, stored = conform(raw, spec).drop("_row_id"), checked_rows(raw, spec).drop("_row_id")
+    assert stored.dtypes == made.dtypes
+    assert stored.exceptAll(made).isEmpty() and made.exceptAll(stored).isEmpty()
+
+
 def test_run_load_is_restartable(spark, odd_dir):
     out = new_run_folder(spark, "test-load")
     first = loads.run_load(spark, odd_dir, out, "salespeople").count()
