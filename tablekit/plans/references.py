discover_references: match column values by a join instead of sorted lists

Symptom: discover_references spilled once a task's share of the column values no longer fitted its memory.
Evidence: Two lists of columns were collected for every value. Spark sorts all rows to build such lists, once before and once after the shuffle, and every row carried the names of its table and column.
Fix: Rows name their column by a number and are joined with the values of possible keys. Column pairs whose numbers of rows and values rule out a reference are left out first. Whole numbers are counted as numbers, not as text.
Effect: at 1 GB of input CPU 1181 -> 743 s, shuffle 1.34 -> 1.33 GB, spill 1.48 -> 0.00 GB, read 1.06 -> 1.50 GB, longest task 40 -> 15 s, peak JVM execution memory of a task 805 -> 1074 MB; at 6 GB of input CPU 4669 -> 2565 s, shuffle 7.86 -> 7.40 GB, spill 9.97 -> 0.87 GB, read 6.16 -> 8.57 GB, longest task 78 -> 27 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1131 -> 727 s, shuffle 1.33 -> 1.28 GB, spill 1.39 -> 0.09 GB, read 1.04 -> 1.45 GB, longest task 41 -> 18 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -18,33 +18,32 @@ def find_references(tables: dict[str, DataFrame], share: float = 0.95) -> DataFr
     """Pairs of columns of one type where nearly all child rows find their value in a parent column that is nearly a key.
 
     ``share`` is the least share of a parent's rows with different values, and of a child's rows with a match. Rows are
-    counted per column and value first. What meets for one value is then no more than a count from every column.
+    counted per column and value first. Only columns that can form such a pair, by their numbers of rows and values, meet.
     """
-    counts = []
+    counts, names = [], []
     for table, rows in tables.items():
         for column, kind in rows.dtypes:
             if kind in TYPES:
-                value = F.nullif(F.col(column), F.lit("")) if kind == "string" else F.col(column).cast("string")
+                value = F.nullif(F.col(column), F.lit("")) if kind == "string" else F.col(column)
                 present = rows.select(value.alias("value")).where(F.col("value").isNotNull()).groupBy("value").agg(F.count("*").alias("n"))
-                counts.append(present.select(F.lit(kind).alias("kind"), "value", F.struct(F.lit(table).alias("table"), F.lit(column).alias("column")).alias("place"), "n"))
+                counts.append(present.select(F.lit(kind == "string").alias("is_text"), F.col("value").cast("string"), F.lit(len(names)).alias("place"), "n"))
+                names.append(F.struct(F.lit(table).alias("table"), F.lit(column).alias("column")))
     held = materialize(reduce(DataFrame.unionByName, counts))
-    totals = held.groupBy("place").agg(F.sum("n").alias("rows"), F.count("*").alias("values"))
-    columns = F.collect_list(F.struct("place", "n"))
-    shared = (
-        held.groupBy("kind", "value").agg(columns.alias("children"), columns.alias("parents"))
-        .where(F.size("children") > 1)
-        .select(F.explode("children").alias("child"), "parents")
-        .select("child", F.explode("parents.place").alias("parent"))
-        .where(F.col("child.place") != F.col("parent"))
-        .groupBy(F.col("child.place").alias("child"), "parent")
-        .agg(F.sum("child.n").alias("matched_rows"), F.count("*").alias("used_values"))
-    )
-    child = totals.select(F.col("place").alias("child"), F.col("rows").alias("child_rows"))
-    parent = totals.select(F.col("place").alias("parent"), F.col("rows").alias("parent_rows"), F.col("values").alias("parent_values"))
-    found = shared.join(child, "child").join(parent, "parent")
-    return found.where((F.col("parent_values") / F.col("parent_rows") >= share) & (F.col("matched_rows") / F.col("child_rows") >= share)).select(
-        F.col("child.table").alias("child_table"), F.col("child.column").alias("child_column"),
-        F.col("parent.table").alias("parent_table"), F.col("parent.column").alias("parent_column"),
+    totals = materialize(held.groupBy("is_text", "place").agg(F.sum("n").alias("rows"), F.count("*").alias("values")))
+    child = totals.select("is_text", F.col("place").alias("child"), F.col("rows").alias("child_rows"), F.col("values").alias("child_values"))
+    parent = totals.where(F.col("values") / F.col("rows") >= share).select("is_text", F.col("place").alias("parent"), F.col("values").alias("parent_values"))
+    # Of a child's values, no more than the parent has can match. Each of the others takes up a row at least.
+    most = F.col("child_rows") - F.greatest(F.col("child_values") - F.col("parent_values"), F.lit(0))
+    pairs = child.join(parent, "is_text").where((F.col("child") != F.col("parent")) & (most / F.col("child_rows") >= share))
+    pairs = F.broadcast(materialize(pairs.drop("is_text", "child_values")))
+    children = held.withColumnRenamed("place", "child").join(pairs, "child", "left_semi")
+    keys = held.withColumnRenamed("place", "parent").join(pairs, "parent", "left_semi").drop("n")
+    shared = children.join(keys, ["is_text", "value"]).groupBy("child", "parent").agg(F.sum("n").alias("matched_rows"), F.count("*").alias("used_values"))
+    found = shared.join(pairs, ["child", "parent"]).where(F.col("matched_rows") / F.col("child_rows") >= share)
+    name = F.array(*names)
+    return found.select(
+        name[F.col("child")]["table"].alias("child_table"), name[F.col("child")]["column"].alias("child_column"),
+        name[F.col("parent")]["table"].alias("parent_table"), name[F.col("parent")]["column"].alias("parent_column"),
         "child_rows", "matched_rows", "parent_values", "used_values",
     )
 

@@ -29,3 +29,21 @@ def test_text_and_numbers_do_not_match(spark):
     # Made-up tables for the test.
     tables = {"a": spark.createDataFrame([(1, "1"), (2, "2")], "k bigint, t string"), "b": spark.createDataFrame([(1, "")] * 3, "k bigint, t string")}
     assert [tuple(r) for r in find_references(tables).collect()] == [("b", "k", "a", "k", 3, 3, 2, 1)]
+
+
+def test_values_are_matched_without_lists(spark):
+    # Made-up tables for the test. Lists of the columns that hold a value would be sorted by every task that makes them.
+    tables = {
+        "a": spark.createDataFrame([(1, "x"), (1, "x"), (None, None), (2, "")], "k bigint, t string"),
+        "b": spark.createDataFrame([(n, str(n)) for n in (1, 2, 3, None)], "k bigint, t string"),
+        "c": spark.createDataFrame([], "k bigint, t string"),
+    }
+    found = find_references(tables)
+    assert [tuple(r) for r in found.collect()] == [("a", "k", "b", "k", 3, 3, 3, 2)]
+    assert "collect_list" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_shares_at_their_limit_count(spark):
+    # Made-up tables for the test: one of twenty rows has no match, and one of twenty keys comes twice.
+    tables = {"a": spark.createDataFrame([(n,) for n in range(20)], "k bigint"), "b": spark.createDataFrame([(max(n, 2),) for n in range(1, 21)], "k bigint")}
+    assert sorted(map(tuple, find_references(tables).collect())) == [("b", "k", "a", "k", 20, 19, 20, 18)]
