@@ -43,14 +43,19 @@ def _micros(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("long")
 
 
-def contested_rows(rows: DataFrame, key: list[str]) -> DataFrame:
+def contested_rows(rows: DataFrame, key: list[str], broken: Column | None = None) -> DataFrame:
     """The rows whose key another row may hold too, stored.
 
     Keys are counted by a hash of eight bytes, so a few rows with a key of their own may be among them.
+    Rows that are ``broken`` contest no key. They are stored too, so that nobody has to look for them again.
     """
-    hashed = rows.withColumn("_hash", F.xxhash64(*key))
-    counts = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
-    return materialize(hashed.join(bounded_broadcast(counts.where(F.col("_n") > 1).select("_hash")), "_hash", "left_semi").drop("_hash"))
+    broken = F.lit(False) if broken is None else broken
+    counts = rows.where(~broken).groupBy(F.xxhash64(*key).alias("_repeated")).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = bounded_broadcast(counts.where(F.col("_n") > 1).select("_repeated"))
+    # Broken rows may all lack a key. Hashed with their other values, they do not meet in one task of a shuffle join.
+    hashed = rows.withColumn("_hash", F.xxhash64(*key, F.when(broken, F.struct(*rows.columns))))
+    found = hashed.join(repeated, F.col("_hash") == F.col("_repeated"), "left")
+    return materialize(found.where(broken | F.col("_repeated").isNotNull()).drop("_hash", "_repeated"))
 
 
 def key_losers(
@@ -59,15 +64,18 @@ def key_losers(
     values: list[str],
     arrival: str | None = None,
     row_id: str = ROW_ID,
+    broken: Column | None = None,
 ) -> DataFrame:
     """The rows that do not hold their key; every other row holds its own.
 
     ``values`` are the columns that decide whether two rows are identical (key columns may be
     included; they are ignored). ``row_id`` must identify rows uniquely and be stored with them, not
-    computed anew by every scan; among identical winners the smallest id is kept.
+    computed anew by every scan; among identical winners the smallest id is kept. Rows that are ``broken``
+    never hold a key.
     """
     others = [v for v in values if v not in key and v != arrival]
-    dups = contested_rows(rows, key)
+    apart = contested_rows(rows, key, broken)
+    dups = apart if broken is None else apart.where(~broken)
     if arrival is not None:
         t = _micros(dups, arrival)
         first = F.min(F.struct(t.alias("_t"), *[F.col(c) for c in others], F.col(row_id).alias("_id")))
@@ -81,4 +89,5 @@ def key_losers(
         same = same & F.col(f"_first.{c}").eqNullSafe(F.col(f"_last.{c}"))
     stats = bounded_broadcast(stats.select(*key, F.col("_first._id").alias("_winner"), same.alias("_unique")))
     holds = (F.col(row_id) == F.col("_winner")) & F.col("_unique")
-    return dups.join(stats, key).where(~holds).drop("_winner", "_unique")
+    losers = dups.join(stats, key).where(~holds).drop("_winner", "_unique")
+    return losers if broken is None else apart.where(broken).unionByName(losers)

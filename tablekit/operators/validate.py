@@ -7,7 +7,8 @@ Order of evaluation:
    measured key set is small, a shuffle join otherwise);
 3. keys already held by an existing table, when loading into one;
 4. the checked rows are stored once, with their ids and rule codes;
-5. the key rule among the passing rows (``key_losers``) and both outputs work on the stored rows.
+5. the key rule among the passing rows (``key_losers``) works on the stored rows and sets apart, in one pass,
+   all rows that break a rule or may lose their key; the quarantine is made of these alone.
 
 The input is read once, and every input row ends up in exactly one of the two outputs. Rows that break any row or
 reference rule are listed with every code that applies; a row that passes them all but
@@ -118,10 +119,9 @@ def validated_split(
     rows = checked_rows(raw, spec, parents, existing_keys, shared_keys)
     # Padding hides differences between input values, so padded columns are compared as they came.
     padded = {f"_came_{f.name}": blank_to_null(F.col(f"{INPUT}.{f.name}")) for f in spec.fields if f.pad_to and f.name in raw.columns}
-    passing = rows.where(F.size(CODES) == 0).withColumns(padded)
-    losers = key_losers(passing, list(spec.key), [*spec.columns, *padded], spec.arrival, ROW_ID)
-    winners = passing.join(bounded_broadcast(losers.select(ROW_ID)), ROW_ID, "left_anti")
+    rows, broken = rows.withColumns(padded), F.size(CODES) > 0
+    refused = key_losers(rows, list(spec.key), [*spec.columns, *padded], spec.arrival, ROW_ID, broken)
+    winners = rows.where(~broken).join(bounded_broadcast(refused.where(~broken).select(ROW_ID)), ROW_ID, "left_anti")
 
-    broken = rows.where(F.size(CODES) > 0).select(f"{INPUT}.*", F.array_sort(CODES).alias(REASONS))
-    refused = losers.select(f"{INPUT}.*", F.array(F.lit(DUPLICATE_KEY)).alias(REASONS))
-    return LoadResult(winners.select(*spec.columns), broken.unionByName(refused), winners.select(f"{INPUT}.*"))
+    reasons = F.when(broken, F.array_sort(CODES)).otherwise(F.array(F.lit(DUPLICATE_KEY)))
+    return LoadResult(winners.select(*spec.columns), refused.select(f"{INPUT}.*", reasons.alias(REASONS)), winners.select(f"{INPUT}.*"))

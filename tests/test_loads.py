@@ -126,6 +126,18 @@ def test_only_rows_of_repeated_keys_are_compared(spark):
     assert sorted(r["id"] for r in key_losers(rows, ["k"], ["v"], row_id="id").collect()) == [1, 3, 4, 5]
 
 
+def test_quarantine_needs_no_pass_over_all_rows(spark):
+    # Made-up jobs for the test: broken rows may share a key with others, lack it, or come twice.
+    good, twice, nameless, keyless = ("A", "Clerk", D(1), D(2)), ("B", "Cook", D(1), D(2)), ("A", None, D(1), D(2)), (None, "Cook", D(1), None)
+    rows = [good, twice, twice, nameless, nameless, keyless, keyless, ("C", "Cook", D(1), D(2)), ("C", "Cook", D(1), D(3))]
+    r = validated_split(spark.createDataFrame(rows, "job_id string, job_title string, min_sal decimal(7,2), max_sal decimal(7,2)"), SPECS["jobs"])
+    assert sorted(map(tuple, r.accepted.collect())) == [good, twice]
+    assert sorted((x["job_id"] or "", *x["reasons"]) for x in r.rejected.collect()) == [
+        *[("", "missing_key", "missing_max_sal")] * 2, *[("A", "missing_job_title")] * 2, ("B", "duplicate_key"), *[("C", "duplicate_key")] * 2,
+    ]
+    assert not set(r.rejected.inputFiles()) & set(r.accepted.inputFiles())
+
+
 def test_a_date_is_parsed_once_a_row(spark, odd_dir):
     plan = conform(read_feed(spark, odd_dir, "deposits"), DEPOSITS)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") == 1
