@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.dates import month_start
 from tablekit.operators.checked import append_checked, retry_rejected
-from tablekit.operators.joins import SharedKeySets
+from tablekit.operators.joins import SharedKeySets, materialize
 from tablekit.plans.specs import DEPOSITS, PURCHASE_ORDERS
 from tablekit.sources.tables import TableSpace
 
@@ -32,8 +32,8 @@ _GROUP = ["snum", "month_start"]
 
 
 def summarise(orders: DataFrame) -> DataFrame:
-    """Orders per salesperson and month, without the number of customers."""
-    return orders.groupBy(*_GROUP).agg(
+    """Orders per salesperson, month and customer; those without a customer are together."""
+    return orders.groupBy(*_GROUP, "cnum").agg(
         F.count("*").alias("order_count"), F.sum("amount").cast("decimal(28,2)").alias("total_amount"), F.max("amount").alias("largest_amount")
     )
 
@@ -49,20 +49,16 @@ def add_orders(tables: TableSpace, batch: DataFrame, batch_id: str, parents: dic
 
     def summary(accepted: DataFrame, since: int) -> dict[str, dict[str, DataFrame]]:
         orders = accepted.where(F.col("snum").isNotNull() & F.col("odate").isNotNull()).withColumn("month_start", month_start("odate"))
-        served = orders.where(F.col("cnum").isNotNull()).select(*_GROUP, "cnum").distinct()
-        stored = tables.tables()
-        if SUMMARY not in stored:
-            new, earlier = served, None
-        else:
-            new, earlier = served.join(tables.table(CUSTOMERS, since), [*_GROUP, "cnum"], "left_anti"), tables.table(SUMMARY, since)
-        counts = new.groupBy(*_GROUP).agg(F.count("*").alias("customer_count"))
-        added = summarise(orders).join(counts, _GROUP, "left").select(*_GROUP, "order_count", F.coalesce("customer_count", F.lit(0)).alias("customer_count"), "total_amount", "largest_amount")
-        if earlier is None:
-            return {"replace": {SUMMARY: added, CUSTOMERS: new}}
-        merged = earlier.unionByName(added).groupBy(*_GROUP).agg(
+        served, started = summarise(orders), SUMMARY in tables.tables()
+        known = tables.table(CUSTOMERS, since) if started else served.select(*_GROUP, "cnum").limit(0)
+        served = served.join(known.withColumn("known", F.lit(True)), [*_GROUP, "cnum"], "left")
+        # Stored, as both tables are made from it.
+        added = materialize(served.withColumn("customer_count", (F.col("cnum").isNotNull() & F.col("known").isNull()).cast("bigint")).drop("known"))
+        new, added = added.where("customer_count = 1").select(*_GROUP, "cnum"), added.drop("cnum")
+        merged = (tables.table(SUMMARY, since).unionByName(added) if started else added).groupBy(*_GROUP).agg(
             F.sum("order_count").alias("order_count"), F.sum("customer_count").alias("customer_count"),
             F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"), F.max("largest_amount").alias("largest_amount"),
         )
-        return {"replace": {SUMMARY: merged}, "append": {CUSTOMERS: new}}
+        return {"replace": {SUMMARY: merged}, "append": {CUSTOMERS: new}} if started else {"replace": {SUMMARY: merged, CUSTOMERS: new}}
 
     append_checked(tables, PURCHASE_ORDERS, batch, parents, {done: "added"}, shared_keys, also=summary)
